@@ -75,7 +75,7 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 def _typed(f: T.StructField, parsed: Column) -> Column:
     v = parsed[f.name]
     if isinstance(f.dataType, T.DateType):
-        return F.when(v.rlike(DATE_PATTERN), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+        return F.when(v.rlike(DATE_PATTERN), F.try_to_date(v, "yyyy-MM-dd"))
     if isinstance(f.dataType, T.TimestampType):
         return F.try_to_timestamp(v)
     return v
@@ -104,7 +104,7 @@ def parse_lines(df: DataFrame, schema: T.StructType, line_col: str = "line",
         bad = F.col(raw).isNotNull() & typed.isNull()
         if isinstance(f.dataType, T.DateType):
             bad = F.col(raw).isNotNull() & (~F.col(raw).rlike(DATE_PATTERN)
-                                             | F.try_to_date(F.col(raw), F.lit("yyyy-MM-dd")).isNull())
+                                             | F.try_to_date(F.col(raw), "yyyy-MM-dd").isNull())
         if relaxed and f.name in relaxed:
             bad = bad & ~relaxed[f.name]
         misfit = misfit | F.coalesce(bad, F.lit(False))
