@@ -70,13 +70,15 @@ def live(raw: DataFrame, table: str, tombstone: DataFrame, hidden: DataFrame) ->
 class Repository:
     """A repository folder: raw tables, tombstones and the transaction log.
 
-    ``as_of`` turns every live view into the view as it stood at that instant.
+    ``as_of`` turns every live view into the view as it stood at that instant;
+    ``own_tx`` is the view seen inside an open transaction (its own writes count).
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, own_tx: str | None = None):
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.own_tx = own_tx
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -90,7 +92,10 @@ class Repository:
         return self.table("tombstone")
 
     def hidden(self) -> DataFrame:
-        return hidden_ids(self.txlog, self.as_of)
+        h = hidden_ids(self.txlog, self.as_of)
+        if self.own_tx is not None:
+            h = h.where(F.col("transaction_id") != self.own_tx)
+        return h
 
     def live(self, name: str) -> DataFrame:
         return live(self.table(name), name, self.tombstone, self.hidden())
