@@ -79,9 +79,17 @@ class Repository:
         self.root = root
         self.as_of = as_of
         self.own_tx = own_tx
+        self._frames: dict[str, DataFrame] = {}
+
+    def _memo(self, key: str, build) -> DataFrame:
+        # One DataFrame per derived table, so a plan that uses it twice holds
+        # identical sub-plans and Spark reuses their exchanges.
+        if key not in self._frames:
+            self._frames[key] = build()
+        return self._frames[key]
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self._memo(f"table:{name}", lambda: read_table(self.spark, self.root, name))
 
     @property
     def txlog(self) -> DataFrame:
@@ -92,13 +100,15 @@ class Repository:
         return self.table("tombstone")
 
     def hidden(self) -> DataFrame:
-        h = hidden_ids(self.txlog, self.as_of)
-        if self.own_tx is not None:
-            h = h.where(F.col("transaction_id") != self.own_tx)
-        return h
+        def build():
+            h = hidden_ids(self.txlog, self.as_of)
+            if self.own_tx is not None:
+                h = h.where(F.col("transaction_id") != self.own_tx)
+            return h
+        return self._memo("hidden", build)
 
     def live(self, name: str) -> DataFrame:
-        return live(self.table(name), name, self.tombstone, self.hidden())
+        return self._memo(f"live:{name}", lambda: live(self.table(name), name, self.tombstone, self.hidden()))
 
     def live_row_ids(self, tables=DATASET_TABLES) -> DataFrame:
         """``(table_name, row_id)`` of live rows of several tables in one plan.

@@ -32,9 +32,9 @@ def preview(df: DataFrame, columns: list[str], filter_text: str | None = None,
             offset: int = 0) -> Page:
     """Filter, sort by one column (ties by ``row_id``), skip ``offset``, keep ``limit``.
 
-    The counts come from one aggregate (``count`` and ``count_if``) joined to
-    the page as a single broadcast row, not from an unpartitioned window, and
-    the page is a top-k (``TakeOrderedAndProject``), not a full sort.
+    The counts come from one aggregate (``count`` and ``count_if``) attached
+    as scalar subqueries, not from an unpartitioned window, and the page is a
+    top-k (``TakeOrderedAndProject``), not a full sort.
     """
     if sort not in df.columns:
         raise ValueError(f"unknown sort column: {sort}")
@@ -46,7 +46,8 @@ def preview(df: DataFrame, columns: list[str], filter_text: str | None = None,
                     F.count_if(cond).alias("filtered_row_count"))
     page = (df.where(cond).orderBy(key, F.col("row_id").asc()).offset(offset).limit(limit)
             .select(*columns))
-    rows = page.crossJoin(F.broadcast(counts))
+    rows = page.select("*", counts.select("total_row_count").scalar().alias("total_row_count"),
+                       counts.select("filtered_row_count").scalar().alias("filtered_row_count"))
     return Page(rows, counts)
 
 

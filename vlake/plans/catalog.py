@@ -32,7 +32,8 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
             & cg.has_all_tags(F.col("tags"), REQUIRED_TAGS))
     counts = e.agg(F.count(F.lit(1)).alias("total"), F.count_if(cond).alias("filtered_total"))
     page = e.where(cond).orderBy(F.col("name").asc_nulls_last(), F.col("id").asc()).limit(SEARCH_LIMIT)
-    return page.select("id", "name").crossJoin(F.broadcast(counts))
+    return page.select("id", "name", counts.select("total").scalar().alias("total"),
+                       counts.select("filtered_total").scalar().alias("filtered_total"))
 
 
 def tag_counts(spark: SparkSession, root: str) -> DataFrame:
