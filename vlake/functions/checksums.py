@@ -45,64 +45,67 @@ def crc32c(data: bytes) -> int:
     return crc32c_update(0xFFFFFFFF, data) ^ 0xFFFFFFFF
 
 
-class _Digest:
-    def __init__(self, kind: str):
-        self.kind = kind
-        self.md5 = hashlib.md5() if kind == "md5" else None
-        self.crc = 0xFFFFFFFF
-
-    def update(self, text: str) -> None:
-        data = text.encode("utf-8")
-        if self.md5 is not None:
-            self.md5.update(data)
-        else:
-            self.crc = crc32c_update(self.crc, data)
-
-    def hexdigest(self) -> str:
-        if self.md5 is not None:
-            return self.md5.hexdigest()
-        return format(self.crc ^ 0xFFFFFFFF, "x")
-
-
-def _fold(keys: list[str]):
+def _fold_children(keys: list[str]):
+    """Fold rows sorted by (*keys, kind, value) into one row per key group:
+    total size and the MD5 / CRC-32C of the sorted md5 / crc32c values."""
+    def emit(k, acc):
+        return (*k, acc["size"], acc["md5"].hexdigest() if acc["n_md5"] else None,
+                format(acc["crc"] ^ 0xFFFFFFFF, "x") if acc["n_crc"] else None)
+
+    def fresh():
+        return {"size": 0, "md5": hashlib.md5(), "crc": 0xFFFFFFFF, "n_md5": 0, "n_crc": 0}
+
     def run(batches):
-        cur, dig = None, None
-        out_rows = []
+        cur, acc, out = None, None, []
         for pdf in batches:
             if pdf.empty:
                 continue
-            key_frame = pdf[keys]
-            change = (key_frame != key_frame.shift()).any(axis=1)
-            run_id = change.cumsum()
+            frame = pdf[keys + ["kind"]]
+            run_id = (frame != frame.shift()).any(axis=1).cumsum()
             for _, part in pdf.groupby(run_id, sort=False):
-                k = tuple(part.iloc[0][keys])
+                first = part.iloc[0]
+                k = tuple(first[c] for c in keys)
                 if k != cur:
                     if cur is not None:
-                        out_rows.append((*cur, dig.hexdigest()))
-                    cur, dig = k, _Digest(k[-1])
-                dig.update("".join(part["value"].tolist()))
-            if len(out_rows) >= 10000:
-                yield pd.DataFrame(out_rows, columns=[*keys, "digest"])
-                out_rows = []
+                        out.append(emit(cur, acc))
+                    cur, acc = k, fresh()
+                kind = first["kind"]
+                if kind == "size":
+                    acc["size"] += int(part["size"].sum())
+                elif kind == "md5":
+                    acc["md5"].update("".join(part["value"].tolist()).encode("utf-8"))
+                    acc["n_md5"] += len(part)
+                else:
+                    acc["crc"] = crc32c_update(acc["crc"], "".join(part["value"].tolist()).encode("utf-8"))
+                    acc["n_crc"] += len(part)
+            if len(out) >= 10000:
+                yield pd.DataFrame(out, columns=[*keys, "size", "md5", "crc32c"])
+                out = []
         if cur is not None:
-            out_rows.append((*cur, dig.hexdigest()))
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=[*keys, "digest"])
+            out.append(emit(cur, acc))
+        if out:
+            yield pd.DataFrame(out, columns=[*keys, "size", "md5", "crc32c"])
     return run
 
 
-def ordered_digests(values: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Digest per group of the group's ``value`` strings concatenated in order.
+def fold_children(children: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group: ``size`` (sum), ``md5`` and ``crc32c`` of the sorted child
+    checksums (null when the group has none of that kind).
 
-    ``values`` has ``group_cols``, ``kind`` ('md5' or 'crc32c') and ``value``.
-    Returns ``(*group_cols, kind, digest)`` for every group with at least one
-    value; digests are lowercase hex (CRC-32C without leading zeros).
+    ``children`` has ``group_cols``, ``size``, ``md5`` and ``crc32c``; null or
+    empty checksums are skipped. Rows are shuffled by group and sorted within
+    partitions; each group is folded as a stream, never collected.
     """
-    keys = [*group_cols, "kind"]
-    schema = ", ".join(f"`{c}` string" for c in keys) + ", digest string"
-    return (values.select(*keys, "value").repartition(*keys)
-            .sortWithinPartitions(*keys, "value")
-            .mapInPandas(_fold(keys), schema))
+    sizes = children.select(*group_cols, F.lit("size").alias("kind"), F.lit("").alias("value"),
+                            F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"))
+    parts = [sizes]
+    for kind in ("md5", "crc32c"):
+        parts.append(children.where(F.col(kind).isNotNull() & (F.col(kind) != "")).select(
+            *group_cols, F.lit(kind).alias("kind"), F.col(kind).alias("value"), F.lit(0).cast("long").alias("size")))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    schema = ", ".join(f"`{c}` string" for c in group_cols) + ", size long, md5 string, crc32c string"
+    return (rows.repartition(*group_cols).sortWithinPartitions(*group_cols, "kind", "value")
+            .mapInPandas(_fold_children(list(group_cols)), schema))
 
 
 EMPTY_MD5 = hashlib.md5(b"").hexdigest()

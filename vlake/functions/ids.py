@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,27 +36,29 @@ def drs_uris(host: str, ids: Column) -> Column:
     return F.transform(ids, lambda x: F.concat(F.lit(f"drs://{host}/v2_"), x))
 
 
-def parse_drs(uri: Column) -> Column:
-    """Struct ``(host, version, snapshot_id, file_id, valid)`` of an object URI.
+def parse_drs(df: DataFrame, uri_col: str = "uri") -> DataFrame:
+    """Adds ``host, version, snapshot_id, file_id, valid`` parsed from an object URI.
 
     Accepted: ``drs://host/v1_<snapshot>_<file>``, ``drs://host/v2_<file>`` and
     the compact ``drs://host:<id>``. Anything else is invalid, all fields null.
+    Computed in steps so each regular expression runs once per row.
     """
-    m = F.regexp_extract(uri, r"^drs://([^/]*)(/.*)?$", 0) != ""
-    authority = F.regexp_extract(uri, r"^drs://([^/]*)", 1)
-    compact = F.instr(authority, ":") > 0
-    host = F.when(compact, F.substring_index(authority, ":", 1)).otherwise(authority)
-    path_id = F.regexp_extract(uri, r"^drs://[^/]*/(.*)$", 1)
-    object_id = F.when(compact, F.substring(authority, F.instr(authority, ":") + 1, 1 << 30)).otherwise(
-        F.regexp_replace(path_id, "/", ""))
-    parts = F.split(object_id, "_")
-    n = F.size(parts)
-    version = F.element_at(parts, 1)
-    ok = m & (((version == "v1") & (n == 3)) | ((version == "v2") & (n == 2)))
-    ok = F.coalesce(ok, F.lit(False))
-    return F.struct(
-        F.when(ok, host).alias("host"),
-        F.when(ok, version).alias("version"),
-        F.when(ok & (version == "v1"), F.element_at(parts, 2)).alias("snapshot_id"),
-        F.when(ok, F.element_at(parts, -1)).alias("file_id"),
-        ok.alias("valid"))
+    uri = F.col(uri_col)
+    step = df.withColumn("_auth", F.when(uri.startswith("drs://"), F.regexp_extract(uri, r"^drs://([^/]*)", 1)))
+    compact = F.instr(F.col("_auth"), ":") > 0
+    step = step.withColumn("_host", F.when(compact, F.substring_index("_auth", ":", 1)).otherwise(F.col("_auth")))
+    step = step.withColumn("_id", F.when(compact, F.substring(F.col("_auth"), F.instr(F.col("_auth"), ":") + 1, 1 << 30))
+                           .otherwise(F.regexp_replace(F.regexp_extract(uri, r"^drs://[^/]*/(.*)$", 1), "/", "")))
+    step = step.withColumn("_parts", F.split("_id", "_"))
+    version = F.element_at("_parts", 1)
+    n = F.size("_parts")
+    ok = F.coalesce(F.col("_auth").isNotNull() & (((version == "v1") & (n == 3)) | ((version == "v2") & (n == 2))),
+                    F.lit(False))
+    step = step.withColumn("valid", ok)
+    return step.select(
+        *[c for c in df.columns],
+        F.when(F.col("valid"), F.col("_host")).alias("host"),
+        F.when(F.col("valid"), version).alias("version"),
+        F.when(F.col("valid") & (version == "v1"), F.element_at("_parts", 2)).alias("snapshot_id"),
+        F.when(F.col("valid"), F.element_at("_parts", -1)).alias("file_id"),
+        "valid")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vlake.functions.checksums import EMPTY_CRC32C, EMPTY_MD5, ordered_digests
+from vlake.functions.checksums import EMPTY_CRC32C, EMPTY_MD5, fold_children
 from vlake.functions.paths import ancestors, depth, full_path
 from vlake.session import checkpoint_dir
 
@@ -27,54 +27,45 @@ def directory_rollup(entries: DataFrame, materialize: bool = True) -> DataFrame:
     """Size, MD5 and CRC-32C of every directory, bottom-up from its children.
 
     Works level by level from the deepest directories up (the loop is bounded
-    by the tree depth, read with one small aggregate). Each level sums child
-    sizes with a grouped aggregate and folds child checksums, sorted, with
-    ``ordered_digests``; the level's result is checkpointed so the next level
-    reads it rather than recomputing the whole chain.
+    by the tree depth, read with one small aggregate). A level's children are
+    the files one level below plus the directories computed in the previous
+    step; ``fold_children`` sums their sizes and folds their sorted checksums
+    in one shuffle. Each level's result is checkpointed, so the next level
+    reads it instead of recomputing the chain.
     """
     e = with_full_path(entries).select(
         "dataset_id", "file_id", "is_file_ref", "path", "full_path", "size",
-        "checksum_md5", "checksum_crc32c")
-    dirs = e.where(~F.col("is_file_ref")).withColumn("level", depth("full_path"))
+        "checksum_md5", "checksum_crc32c").withColumn("level", depth("full_path"))
+    dirs = e.where(~F.col("is_file_ref"))
+    files = e.where(F.col("is_file_ref")).select(
+        "dataset_id", "path", "level", "size", F.lower("checksum_md5").alias("md5"),
+        F.lower("checksum_crc32c").alias("crc32c"))
     max_level = dirs.agg(F.max("level")).first()[0]
-    known = e.where(F.col("is_file_ref")).select(
-        "dataset_id", "path", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-        F.lower("checksum_md5").alias("md5"), F.lower("checksum_crc32c").alias("crc32c"))
-    done = []
-    if materialize and max_level:
+    if max_level is None:
+        return e.sparkSession.createDataFrame(
+            [], "dataset_id string, file_id string, full_path string, size bigint, "
+                "checksum_md5 string, checksum_crc32c string")
+    if materialize:
         checkpoint_dir(entries.sparkSession)
-    for level in range(max_level or 0, 0, -1):
-        here = dirs.where(F.col("level") == level)
-        kids = known.join(here.select(F.col("dataset_id"), F.col("full_path").alias("path")).distinct(),
-                          ["dataset_id", "path"], "left_semi")
-        sizes = kids.groupBy("dataset_id", "path").agg(F.sum("size").alias("child_size"))
-        vals = (kids.where(F.col("md5").isNotNull() & (F.col("md5") != ""))
-                .select("dataset_id", "path", F.lit("md5").alias("kind"), F.col("md5").alias("value"))
-                .unionByName(kids.where(F.col("crc32c").isNotNull() & (F.col("crc32c") != ""))
-                             .select("dataset_id", "path", F.lit("crc32c").alias("kind"),
-                                     F.col("crc32c").alias("value"))))
-        dig = ordered_digests(vals, ["dataset_id", "path"]).groupBy("dataset_id", "path").agg(
-            F.max(F.when(F.col("kind") == "md5", F.col("digest"))).alias("d_md5"),
-            F.max(F.when(F.col("kind") == "crc32c", F.col("digest"))).alias("d_crc"))
-        agg = sizes.join(dig, ["dataset_id", "path"], "full")
-        res = (here.join(agg.withColumnRenamed("path", "full_path"), ["dataset_id", "full_path"], "left")
+    done, below = [], None
+    for level in range(max_level, 0, -1):
+        kids = files.where(F.col("level") == level + 1).drop("level")
+        if below is not None:
+            kids = kids.unionByName(below)
+        folded = fold_children(kids, ["dataset_id", "path"]).withColumnRenamed("path", "full_path")
+        res = (dirs.where(F.col("level") == level).join(folded, ["dataset_id", "full_path"], "left")
                .select("dataset_id", "file_id", "full_path", "path",
-                       F.coalesce("child_size", F.lit(0)).cast("bigint").alias("size"),
-                       F.coalesce("d_md5", F.lit(EMPTY_MD5)).alias("checksum_md5"),
-                       F.coalesce("d_crc", F.lit(EMPTY_CRC32C)).alias("checksum_crc32c")))
+                       F.coalesce(folded["size"], F.lit(0)).cast("bigint").alias("size"),
+                       F.coalesce("md5", F.lit(EMPTY_MD5)).alias("checksum_md5"),
+                       F.coalesce("crc32c", F.lit(EMPTY_CRC32C)).alias("checksum_crc32c")))
         if materialize:
             res = res.checkpoint()
         done.append(res)
-        known = known.unionByName(res.select("dataset_id", "path", "size",
-                                             F.col("checksum_md5").alias("md5"),
-                                             F.col("checksum_crc32c").alias("crc32c")))
-    out = None
-    for d in done:
-        out = d if out is None else out.unionByName(d)
-    if out is None:
-        return e.sparkSession.createDataFrame(
-            [], "dataset_id string, file_id string, full_path string, size bigint, "
-                "checksum_md5 string, checksum_crc32c string")
+        below = res.select("dataset_id", "path", "size", F.col("checksum_md5").alias("md5"),
+                           F.col("checksum_crc32c").alias("crc32c"))
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
     return out.select("dataset_id", "file_id", "full_path", "size", "checksum_md5", "checksum_crc32c")
 
 

@@ -158,10 +158,7 @@ def parse_drs_ids(spark: SparkSession, root: str) -> DataFrame:
         F.concat(F.lit(f"drs://{DRS_HOST}/v3_"), f),
         F.concat(F.lit(f"http://{DRS_HOST}/v2_"), f))
     uris = e.select(F.explode(forms).alias("uri")).distinct()
-    p = parse_drs(F.col("uri"))
-    return uris.select("uri", p["host"].alias("host"), p["version"].alias("version"),
-                       p["snapshot_id"].alias("snapshot_id"), p["file_id"].alias("file_id"),
-                       p["valid"].alias("valid"))
+    return parse_drs(uris, "uri").select("uri", "host", "version", "snapshot_id", "file_id", "valid")
 
 
 def snapshot_file_tree(spark: SparkSession, root: str) -> DataFrame:
