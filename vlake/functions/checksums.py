@@ -40,6 +40,21 @@ def crc32c_update(crc: int, data: bytes) -> int:
     return crc
 
 
+def crc32c_hex_udf():
+    """Vectorised UDF: CRC-32C of a string (UTF-8) or binary column as hex."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def crc32c_hex(values: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None:
+                return None
+            data = v.encode("utf-8") if isinstance(v, str) else bytes(v)
+            return format(crc32c(data), "08x")
+        return values.map(one)
+    return crc32c_hex
+
+
 def crc32c(data: bytes) -> int:
     """CRC-32C of ``data``."""
     return crc32c_update(0xFFFFFFFF, data) ^ 0xFFFFFFFF

@@ -81,3 +81,25 @@ def store(members: DataFrame, path: str) -> DataFrame:
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def snapshot_projection(df: DataFrame, mapping: dict[str, str], target_types: dict[str, str]) -> DataFrame:
+    """Columns of a snapshot table from a dataset table: ``mapping`` is
+    target -> source column; targets without a source are typed nulls."""
+    cols = []
+    for target, dtype in target_types.items():
+        src = mapping.get(target)
+        cols.append((F.col(src) if src else F.lit(None)).cast(dtype).alias(target))
+    return df.select("row_id", *cols)
+
+
+def record_snapshot_files(snapshot_id: str, file_ids: DataFrame, path: str) -> None:
+    """Append ``(file_id, snapshot_id)`` pairs so lookups find the snapshots
+    holding a file."""
+    (file_ids.select("file_id").distinct().withColumn("snapshot_id", F.lit(snapshot_id))
+     .write.mode("append").partitionBy("snapshot_id").parquet(path))
+
+
+def snapshots_holding(index: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Snapshots that hold any of the given files."""
+    return index.join(file_ids.select("file_id"), "file_id", "left_semi").select("file_id", "snapshot_id")

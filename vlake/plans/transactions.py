@@ -116,3 +116,8 @@ def journal_history(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("resource_type", "resource_key").orderBy(
         F.col("entry_timestamp").desc(), F.col("entry_type").asc())
     return j.withColumn("position", F.row_number().over(w).cast("bigint"))
+
+
+def append_journal(path: str, entries: DataFrame) -> None:
+    """Append journal entries (see ``journal_entries`` for the columns)."""
+    entries.write.mode("append").parquet(path)
