@@ -14,6 +14,7 @@ The tombstone anti-join is keyed by ``(table_name, row_id)``.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +23,21 @@ from pyspark.sql import functions as F
 from vlake.sources.tables import DATASET_TABLES, read_table
 
 
+def instant(value) -> dt.datetime:
+    """A point in time as an aware UTC datetime (naive values and text are UTC),
+    so the result does not depend on the session time zone."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)
+
+
 def committed_ids(txlog: DataFrame, as_of=None) -> DataFrame:
     """Transaction ids that count as committed (before ``as_of`` when given)."""
     cond = F.col("status") == "committed"
     if as_of is not None:
-        cond = cond & (F.col("terminated_at") <= F.lit(as_of).cast("timestamp"))
+        cond = cond & (F.col("terminated_at") <= F.lit(instant(as_of)))
     return txlog.where(cond).select("transaction_id").distinct()
 
 

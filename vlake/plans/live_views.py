@@ -78,11 +78,11 @@ PREVIEW_COLUMNS = ["row_id", "condition_occurrence_id", "person_id", "condition_
                    "condition_status"]
 
 
-def preview_table(spark: SparkSession, root: str) -> DataFrame:
+def preview_table(spark: SparkSession, root: str, offset: int = 60, limit: int = 30) -> DataFrame:
     """Page 3 (rows 61-90) of filtered live conditions, newest first, with counts."""
     live = lv.Repository(spark, root).live("condition_occurrence")
     page = preview(live, PREVIEW_COLUMNS, PREVIEW_FILTER, sort="condition_start_date",
-                   direction="desc", limit=30, offset=60)
+                   direction="desc", limit=limit, offset=offset)
     return page.rows
 
 
