@@ -62,8 +62,20 @@ def rolled_back_ids(txlog: DataFrame) -> DataFrame:
 
 
 def visible(df: DataFrame, hidden: DataFrame) -> DataFrame:
-    """Rows whose ``transaction_id`` is not hidden (null ids never match, so stay)."""
-    return df.join(hidden, "transaction_id", "left_anti")
+    """Rows whose ``transaction_id`` is not hidden (null ids never match, so stay).
+
+    Old rows carry no transaction id and may be most of a table; joined on the
+    bare column they would all hash to one shuffle partition whenever the
+    join is not broadcast. Their key is replaced by a value no transaction id
+    can take (a NUL byte and the row id), which spreads them evenly and still
+    never matches.
+    """
+    if "row_id" not in df.columns:
+        return df.join(hidden, "transaction_id", "left_anti")
+    key = F.coalesce(F.col("transaction_id"), F.concat(F.lit("\u0000"), F.col("row_id")))
+    return (df.withColumn("_tx_key", key)
+            .join(hidden.select(F.col("transaction_id").alias("_tx_key")), "_tx_key", "left_anti")
+            .drop("_tx_key"))
 
 
 def effective_tombstones(tombstone: DataFrame, hidden: DataFrame, table: str | None = None) -> DataFrame:
