@@ -229,3 +229,23 @@ def export_tables(tables: dict[str, DataFrame], path: str) -> dict[str, list[str
         spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
             "errorifexists").text(f"{path.rstrip('/')}/_manifest")
     return manifest
+
+
+# Preview of a snapshot's table: filter, sort and page size.
+SNAPSHOT_PREVIEW_FILTER = "where read_count > 100000000"
+
+
+def snapshot_table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """First 20 rows of the blood-tissue snapshot's biosample view by sample id,
+    with the snapshot's row count of the table and the filtered count.
+
+    The view reads raw rows of the snapshot's members, so later deletes in the
+    dataset do not change it; its total is the snapshot's own row count.
+    """
+    from vlake.operators.preview import preview
+    repo = Repository(spark, root)
+    members = snapshot_by_query(spark, root)
+    view = sn.table_view(repo.table("biosample"), members, "biosample")
+    page = preview(view, ["row_id", "sample_id", "tissue", "read_count"], SNAPSHOT_PREVIEW_FILTER,
+                   sort="sample_id", limit=20)
+    return page.rows

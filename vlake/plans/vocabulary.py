@@ -133,3 +133,15 @@ def fuzzy_concept_search(spark: SparkSession, root: str) -> DataFrame:
     _, concept, _, _ = _vocab(spark, root)
     return cc.fuzzy_match(cc.standard(concept, "Condition"), FUZZY_PHRASE, FUZZY_MAX).select(
         "concept_id", "concept_name", "distance")
+
+
+def concept_hierarchy_tree(spark: SparkSession, root: str, concept_id: int = HIERARCHY_OF) -> DataFrame:
+    """The hierarchy around a concept nested per parent, as a tree browser
+    shows it: one row per ancestor with its children sorted by name, then id.
+
+    Each list holds one concept's direct children (a vocabulary-sized group).
+    """
+    pairs = concept_hierarchy(spark, root, concept_id)
+    child = F.struct(F.col("child_name").alias("name"), F.col("child_id").alias("concept_id"),
+                     F.col("child_code").alias("code"), "has_children")
+    return pairs.groupBy("parent_id").agg(F.array_sort(F.collect_list(child)).alias("children"))
