@@ -249,3 +249,29 @@ def snapshot_table_preview(spark: SparkSession, root: str) -> DataFrame:
     page = preview(view, ["row_id", "sample_id", "tissue", "read_count"], SNAPSHOT_PREVIEW_FILTER,
                    sort="sample_id", limit=20)
     return page.rows
+
+
+def create_snapshot(spark: SparkSession, root: str, members: DataFrame, target: str,
+                    snapshot_id: str) -> dict[str, int]:
+    """Store a snapshot: its ``(table_name, row_id)`` membership partitioned
+    by table, per-table row counts and the ``(file_id, snapshot_id)`` index
+    of files its sample rows reference. Returns the row counts.
+
+    Everything goes to a fresh ``target`` folder; the membership is read
+    back from storage for the later steps, so they never re-run the walk.
+    """
+    stored = sn.store(members, f"{target}/row_ids")
+    counts = sn.row_counts(stored, DATASET_TABLES)
+    counts.write.mode("errorifexists").parquet(f"{target}/row_counts")
+    repo = Repository(spark, root)
+    rows = sn.table_view(repo.table("biosample"), stored, "biosample")
+    ids = refs_exploded(rows, ["vcf_file_ref"], ["index_file_refs"]).select(F.col("ref_id").alias("file_id"))
+    sn.record_snapshot_files(snapshot_id, ids, f"{target}/file_index")
+    return {r["table_name"]: r["row_count"] for r in spark.read.parquet(f"{target}/row_counts").collect()}
+
+
+def snapshot_view(spark: SparkSession, root: str, target: str, table: str, columns=None) -> DataFrame:
+    """A stored snapshot's view of one table (raw rows of its members; the
+    membership folder is partitioned by table, so one partition is read)."""
+    members = spark.read.parquet(f"{target}/row_ids")
+    return sn.table_view(Repository(spark, root).table(table), members, table, columns)
