@@ -102,3 +102,24 @@ def delete_files(entries: DataFrame, deleted_ids: DataFrame) -> DataFrame:
                   .join(cand, ["dataset_id", "full_path"], "left_semi")
                   .join(kept, ["dataset_id", "full_path"], "left_anti"))
     return gone.unionByName(empty_dirs).select("file_id", "full_path", "is_file_ref")
+
+
+def lookup(entries: DataFrame, full_path_value: str | None = None, file_id: str | None = None) -> DataFrame:
+    """Entries by full path or by id."""
+    e = with_full_path(entries)
+    if file_id is not None:
+        return e.where(F.col("file_id") == file_id)
+    return e.where(F.col("full_path") == full_path_value)
+
+
+def resolve_aliases(ids: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Map external object ids (``ids.object_id``) through an alias table
+    (``alias_id -> file_id``, one target per alias); unknown ids map to themselves."""
+    a = aliases.select(F.col("alias_id").alias("object_id"), F.col("file_id").alias("_target"))
+    return ids.join(a, "object_id", "left").withColumn(
+        "file_id", F.coalesce("_target", "object_id")).drop("_target")
+
+
+def file_paths(files: DataFrame) -> DataFrame:
+    """``(file_id, gspath)`` of file metadata, the mapping an export resolves through."""
+    return files.select("file_id", "gspath")

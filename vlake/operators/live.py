@@ -166,3 +166,10 @@ def user_filter(text: str | None) -> Column:
     """A user filter text as a Column (``TRUE`` when empty)."""
     t = strip_where(text)
     return F.lit(True) if t is None else F.expr(f"({t})")
+
+
+def with_ingest_date(live_rows: DataFrame, row_meta: DataFrame) -> DataFrame:
+    """Adds ``ingest_date`` (day of ingestion from row metadata) for tables laid
+    out by ingest date; rows without metadata get null."""
+    meta = row_meta.select("row_id", F.to_date("ingest_time").alias("ingest_date"))
+    return live_rows.join(meta, "row_id", "left")

@@ -103,3 +103,22 @@ def record_snapshot_files(snapshot_id: str, file_ids: DataFrame, path: str) -> N
 def snapshots_holding(index: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Snapshots that hold any of the given files."""
     return index.join(file_ids.select("file_id"), "file_id", "left_semi").select("file_id", "snapshot_id")
+
+
+def tables_with_duplicate_keys(views: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
+    """Names of exported tables holding a primary key more than once (an
+    export refuses them)."""
+    out = None
+    for t, df in views.items():
+        dup = (df.groupBy(keys[t]).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1)
+               .select(F.lit(t).alias("table_name")))
+        out = dup if out is None else out.unionByName(dup)
+    return out
+
+
+def asset_from_request(root_table: str, root_column: str, primary: list, secondary: list,
+                       name: str = "request") -> Asset:
+    """The asset of a snapshot request: primary relationships first, then the
+    secondary ones, walked strictly from -> to."""
+    return Asset(name=name, root_table=root_table, root_column=root_column,
+                 relationships=list(primary) + list(secondary), strict=True)

@@ -99,3 +99,11 @@ def compaction_items(txlog: DataFrame, raws: dict[str, DataFrame], tombstone: Da
     return (kept_rows.select(F.lit("row").alias("kind"), "table_name", "row_id", "transaction_id")
             .unionByName(kept_tombs.select(F.lit("tombstone").alias("kind"), "table_name", "row_id",
                                            "transaction_id")))
+
+
+def transaction_by_id(txlog: DataFrame, transaction_id: str) -> DataFrame:
+    """The current state of one transaction; raises when it is unknown."""
+    one = transaction_status(txlog.where(F.col("transaction_id") == transaction_id))
+    if one.isEmpty():
+        raise KeyError(f"transaction {transaction_id} not found")
+    return one
