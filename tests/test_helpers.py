@@ -36,3 +36,23 @@ def test_transaction_lookup(spark):
     assert transaction_by_id(log, "t1").first()["status"] == "committed"
     with pytest.raises(KeyError):
         transaction_by_id(log, "t2")
+
+
+def test_failed_file_rows_complement(spark, root):
+    from vlake.plans.loads import failed_file_rows, substitute_file_refs
+    from vlake.plans.files import delete_file_results, rewrite_file_ids
+    dropped = sum(r[1] for r in failed_file_rows(spark, root).collect())
+    kept = substitute_file_refs(spark, root).count()
+    lines = spark.read.parquet(root + "/landing.parquet").where(
+        "strategy = 'append' and target_table = 'biosample' and format = 'json'")
+    with_objects = lines.dropDuplicates(["request_id", "file_name", "line_no"]).where(
+        "line like '%sourcePath%'").count()
+    assert dropped + kept == with_objects
+    entries = spark.createDataFrame([("f1", True), ("d1", False)], "file_id string, is_file_ref boolean")
+    ids = spark.createDataFrame([("f1",), ("nope",), ("d1",)], "file_id string")
+    assert {r[0]: r[1] for r in delete_file_results(entries, ids).collect()} == {"f1": True, "nope": False,
+                                                                                 "d1": False}
+    meta = spark.createDataFrame([("f1", 3)], "file_id string, size bigint")
+    mapping = spark.createDataFrame([("f1", "g1")], "old_id string, new_id string")
+    e2, m2 = rewrite_file_ids(entries, meta, mapping)
+    assert sorted(r[0] for r in e2.collect()) == ["d1", "g1"] and m2.first()["file_id"] == "g1"

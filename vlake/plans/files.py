@@ -184,3 +184,22 @@ def invalid_file_refs(spark: SparkSession, root: str) -> DataFrame:
     refs = refs_exploded(live, ["vcf_file_ref"], ["index_file_refs"])
     files = _entries(spark, root).where(F.col("is_file_ref")).select("file_id")
     return invalid_refs(refs, files).select("ref_id", "column_name").distinct()
+
+
+def rewrite_file_ids(entries: DataFrame, meta: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Directory entries and file metadata under new ids (``old_id -> new_id``);
+    rows not in the mapping keep their id."""
+    m = mapping.select(F.col("old_id").alias("file_id"), "new_id")
+
+    def remap(df):
+        cols = [F.coalesce("new_id", "file_id").alias("file_id")] + [c for c in df.columns if c != "file_id"]
+        return df.join(m, "file_id", "left").select(*cols)
+    return remap(entries), remap(meta)
+
+
+def delete_file_results(entries: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per requested id: whether a file entry existed to delete (unknown ids
+    report false instead of failing)."""
+    files = entries.where(F.col("is_file_ref")).select("file_id").withColumn("deleted", F.lit(True))
+    return ids.select("file_id").distinct().join(files, "file_id", "left").withColumn(
+        "deleted", F.coalesce("deleted", F.lit(False)))

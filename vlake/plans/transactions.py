@@ -121,3 +121,14 @@ def journal_history(spark: SparkSession, root: str) -> DataFrame:
 def append_journal(path: str, entries: DataFrame) -> None:
     """Append journal entries (see ``journal_entries`` for the columns)."""
     entries.write.mode("append").parquet(path)
+
+
+def commit_if_clean(spark: SparkSession, root: str, tx_id: str, user: str = "vlake") -> bool:
+    """Explicit commit: refuse when rows of the transaction conflict with a
+    later commit, otherwise append the committed log row."""
+    from vlake.operators.dml import Writer
+    check = transaction_commit_check(spark, root).where(F.col("transaction_id") == tx_id).first()
+    if check is None or not check["can_commit"]:
+        return False
+    Writer(spark, root, user).commit(tx_id)
+    return True
