@@ -45,6 +45,24 @@ def match_values(values: DataFrame, live_root: DataFrame, column: str) -> tuple[
     return matched, unmatched
 
 
+def check_ids(ids: DataFrame, live_rows: DataFrame) -> tuple[int, int]:
+    """(requested ids, ids without a live row) in one job."""
+    req = ids.select("row_id").distinct()
+    hit = live_rows.select("row_id").distinct().withColumn("_hit", F.lit(True))
+    r = req.join(hit, "row_id", "left").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_hit").isNull()).alias("missing")).first()
+    return int(r["n"]), int(r["missing"])
+
+
+def count_values(values: DataFrame, live_root: DataFrame, column: str) -> tuple[int, int]:
+    """(requested values, values matching no live root row) in one job."""
+    vals = values.select(F.col("value").alias("_v")).distinct()
+    keys = live_root.select(F.col(column).cast("string").alias("_v")).distinct().withColumn("_hit", F.lit(True))
+    r = vals.join(keys, "_v", "left").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_hit").isNull()).alias("missing")).first()
+    return int(r["n"]), int(r["missing"])
+
+
 def missing_ids(ids: DataFrame, live_rows: DataFrame) -> DataFrame:
     """Requested ``row_id`` values with no live row."""
     return ids.select("row_id").distinct().join(live_rows.select("row_id"), "row_id", "left_anti")

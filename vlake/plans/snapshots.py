@@ -48,11 +48,12 @@ def roots_from_query(repo: Repository, asset: sn.Asset, sql: str, args=None) ->
         raise sn.SnapshotError("the query must select row_id of the root table")
     live_root = repo.live(asset.root_table)
     ids = selected.select("row_id")
-    if not sn.missing_ids(ids, live_root).isEmpty():
-        raise sn.SnapshotError("selected row ids missing from the live root table")
-    roots = live_root.join(ids, "row_id", "left_semi")
-    sn.require_rows(roots, "query selected no rows")
-    return roots
+    n, missing = sn.check_ids(ids, live_root)
+    if missing:
+        raise sn.SnapshotError(f"{missing} selected row ids missing from the live root table")
+    if n == 0:
+        raise sn.SnapshotError("query selected no rows")
+    return live_root.join(ids, "row_id", "left_semi")
 
 
 def _or_empty(spark, fn, schema=MEMBERSHIP):
@@ -92,10 +93,10 @@ def snapshot_by_asset_values(spark: SparkSession, root: str) -> DataFrame:
         live_root = repo.live("biosample")
         values = (live_root.where(F.col("quality_score") >= VALUE_MIN_QUALITY)
                   .select(F.col("sample_id").cast("string").alias("value")).distinct())
-        sn.require_rows(values, "no values")
         matched, unmatched = sn.match_values(values, live_root, SAMPLE_CENTRIC.root_column)
-        if not unmatched.isEmpty():
-            raise sn.SnapshotError("values without a live root row")
+        n, missing = sn.count_values(values, live_root, SAMPLE_CENTRIC.root_column)
+        if n == 0 or missing:
+            raise sn.SnapshotError("no values, or values without a live root row")
         return sn.build(repo.live, SAMPLE_CENTRIC, matched)
     return _or_empty(spark, run)
 
@@ -122,7 +123,7 @@ def snapshot_by_row_ids(spark: SparkSession, root: str) -> DataFrame:
         live = repo.live("condition_occurrence")
         ids = live.where((F.col("condition_concept_id") == 4100057)
                          & (F.year("condition_start_date") == 2020)).select("row_id")
-        if not sn.missing_ids(ids, live).isEmpty():
+        if sn.check_ids(ids, live)[1]:
             raise sn.SnapshotError("row ids without a live row")
         members = ids.select(F.lit("condition_occurrence").alias("table_name"), "row_id")
         return sn.table_view(repo.table("condition_occurrence"), members, "condition_occurrence",
