@@ -37,3 +37,18 @@ def test_crc32c_udf_and_permissions(spark):
                                  "id int, consent_code string, phs_id string")
     perms = spark.createDataFrame([("c1", "p1"), (None, "p1")], "consent_code string, phs_id string")
     assert [r["id"] for r in permitted(rows, perms).collect()] == [1]
+
+
+def test_csv_files_with_options(spark, tmp_path):
+    from vlake.sources.csv_lines import read_csv
+    cols = ["a", "b", "c"]
+    # Made-up files: a comment line, a header, then rows using '!' and '*'.
+    (tmp_path / "one.csv").write_text("# exported\na!b!c\n1!*x!y*!NA\n2!**!*say **hi***\n")
+    (tmp_path / "two.csv").write_text("# second\na!b!c\n3!plain!\n4!short\n")
+    (tmp_path / "three.csv").write_text("# only header\na!b!c\n")
+    df = read_csv(spark, str(tmp_path / "*.csv"), cols, sep="!", quote="*", null_value="NA", skip_rows=2)
+    got = sorted((r["a"], r["b"], r["c"], r["_fields"]) for r in df.collect())
+    assert got == [("1", "x!y", None, 3), ("2", None, 'say *hi*', 3), ("3", "plain", None, 3),
+                   ("4", "short", None, 2)]
+    one = read_csv(spark, str(tmp_path / "one.csv"), cols, sep="!", quote="*", null_value="NA", skip_rows=1)
+    assert sorted(r["a"] for r in one.collect()) == ["1", "2", "a"]
