@@ -140,3 +140,55 @@ def schema_add_columns(spark: SparkSession, root: str) -> DataFrame:
     current = spark.read.parquet(path).schema
     df = add_columns(spark, path, current, ADDED_COLUMNS)
     return df.select("row_id", "sample_id", "consent_code", "aliquot_ids")
+
+
+def relationship_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Live rows whose relationship value names no live target row, per
+    relationship of the sample-centric asset: a condition's person, each
+    element of a sample's persons, and a sample's parent sample.
+
+    One row per (relationship, row_id, value); walks from such rows stop there.
+    """
+    from vlake.operators.walk import Relationship
+    repo = lv.Repository(spark, root)
+    rels = [Relationship("condition_person", "condition_occurrence", "person_id", "person", "person_id"),
+            Relationship("sample_persons", "biosample", "person_ids", "person", "person_id"),
+            Relationship("sample_parent", "biosample", "derived_from", "biosample", "sample_id")]
+    out = None
+    for rel in rels:
+        src = repo.live(rel.from_table)
+        is_array = src.schema[rel.from_column].dataType.typeName() == "array"
+        val = F.explode(rel.from_column) if is_array else F.col(rel.from_column)
+        vals = (src.select("row_id", val.alias("value")).withColumn("value", F.col("value").cast("string"))
+                .where(F.col("value").isNotNull()))
+        targets = repo.live(rel.to_table).select(F.col(rel.to_column).cast("string").alias("value")).distinct()
+        part = vals.join(targets, "value", "left_anti").select(
+            F.lit(rel.name).alias("relationship"), "row_id", "value").distinct()
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def tombstone_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: tombstone rows, rows that take effect, rows waiting on an open
+    or rolled-back transaction, repeats of an already deleted row, and
+    tombstones naming no raw row (what compaction will clean up)."""
+    repo = lv.Repository(spark, root)
+    hidden = repo.hidden()
+    t = repo.tombstone.withColumn("_tx_key", F.coalesce("transaction_id", F.concat(F.lit("\u0000"), "row_id")))
+    flagged = t.join(hidden.select(F.col("transaction_id").alias("_tx_key"), F.lit(True).alias("_hidden")),
+                     "_tx_key", "left")
+    raw = None
+    for name in DATASET_TABLES:
+        part = repo.table(name).select(F.lit(name).alias("table_name"), "row_id", F.lit(True).alias("_raw"))
+        raw = part if raw is None else raw.unionByName(part)
+    flagged = flagged.join(raw, ["table_name", "row_id"], "left")
+    effective = F.col("_hidden").isNull()
+    per_row = flagged.groupBy("table_name", "row_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(effective).alias("n_eff"),
+        F.count_if(~effective).alias("n_wait"), F.max(F.col("_raw").isNull()).alias("dangling"))
+    return per_row.groupBy("table_name").agg(
+        F.sum("n").cast("bigint").alias("tombstones"),
+        F.sum("n_eff").cast("bigint").alias("effective"),
+        F.sum("n_wait").cast("bigint").alias("waiting"),
+        F.sum(F.greatest(F.col("n_eff") - 1, F.lit(0))).cast("bigint").alias("repeated"),
+        F.sum(F.when(F.col("dangling"), F.col("n")).otherwise(0)).cast("bigint").alias("dangling"))
