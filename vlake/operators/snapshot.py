@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlake.operators.walk import Relationship, membership, walk
+from vlake.operators.walk import membership, walk
 
 
 class SnapshotError(Exception):

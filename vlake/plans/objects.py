@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from vlake.functions.ids import uuid3_from_md5
 from vlake.functions.paths import ancestors, full_path, name_of, parent
 from vlake.operators import ingest as ig
-from vlake.operators import loads as ld
-from vlake.plans.ingest import BIOSAMPLE_COLUMNS, _with_empty_arrays, file_ids
+from vlake.plans.ingest import BIOSAMPLE_COLUMNS, with_empty_arrays, file_ids
 from vlake.plans.loads import substitute_file_refs, validate_file_requests
 from vlake.sources.landing import BIOSAMPLE, file_requests, parse_lines
 from vlake.sources.tables import read_table
@@ -97,7 +96,7 @@ def ingest_combined_files(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "load_history").where(F.col("state") == "succeeded")
         .where(F.col("file_id").isNotNull()).select("file_id")).distinct()
     unknown = ig.unknown_refs(parsed, known, ["vcf_file_ref"], ["index_file_refs"])
-    rows = _with_empty_arrays(ig.drop_requests(parsed, failing, unknown))
+    rows = with_empty_arrays(ig.drop_requests(parsed, failing, unknown))
     return rows.select("request_id", *BIOSAMPLE_COLUMNS)
 
 
