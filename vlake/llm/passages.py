@@ -8,8 +8,8 @@ earlier in the same one. Three passes over the texts:
    smallest hash in it. Equal windows have equal anchors, so a window whose anchor
    occurs once is unique. The sketch overestimates and therefore misses no repeat.
 2. Windows that may repeat are grouped by a 128-bit hash to find the first place of
-   each. Every partition reports a window once, so a passage that a third of all
-   documents share is one row per partition.
+   each. A few thousand documents at a time report a window once, so a passage that
+   a third of all documents share stays small.
 3. Every text gets its own first places back, and the other windows that may repeat
    are removed.
 
@@ -83,7 +83,7 @@ def _second_hash(words, first, size):
 def first_places(docs: DataFrame, size: int, repeated, groups: int) -> DataFrame:
     """``doc``, ``text_hash`` and ``places``: where windows that may repeat occur first."""
     def report(batches):
-        for rows, data, offsets in chunks(batches, "text", 8 << 20):
+        for rows, data, offsets in chunks(batches, "text", 3 << 20):
             words, first, key, row = _candidates(data, offsets, size, repeated)
             if not len(first):
                 continue
@@ -101,16 +101,12 @@ def first_places(docs: DataFrame, size: int, repeated, groups: int) -> DataFrame
     def first(table: pa.Table) -> pa.Table:
         own = pd.DataFrame({c: np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in COLUMNS.items()})
         own = own.sort_values(["doc", "place", "text_hash"]).drop_duplicates(["key", "key2"])
-        own = own.sort_values(["doc", "text_hash"], kind="stable")
-        edges = np.flatnonzero(np.r_[True, (np.diff(own["doc"]) != 0) | (np.diff(own["text_hash"]) != 0)])
-        places = own["place"].to_numpy()
-        return pa.table({"doc": own["doc"].to_numpy()[edges], "text_hash": own["text_hash"].to_numpy()[edges],
-                         "places": pa.array([p.tobytes() for p in np.split(places, edges[1:])], pa.binary())})
+        return pa.Table.from_pandas(own[["doc", "text_hash", "place"]], preserve_index=False)
 
     columns = ", ".join(f"{c} binary" for c in COLUMNS)
     found = docs.mapInArrow(report, f"part int, {columns}").groupBy("part").applyInArrow(
-        first, "doc long, text_hash long, places binary")
-    return found.groupBy("doc", "text_hash").agg(F.collect_list("places").alias("places"))
+        first, "doc long, text_hash long, place int")
+    return found.groupBy("doc", "text_hash").agg(F.collect_list("place").alias("places"))
 
 
 COLUMNS = {"key": np.uint64, "key2": np.uint64, "doc": np.int64, "place": np.int32, "text_hash": np.int64}
@@ -128,18 +124,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, cells: int = 1 <<
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = first_places(rows, size, _Shared(repeated), 8 + total // GROUP_BYTES)
     joined = rows.join(places, ["doc", "text_hash"], "left").select(
-        "doc_id", "text", F.array_join(F.transform("places", F.hex), "").alias("places"))
+        "doc_id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
 
     def keep(batches):
         shared = _Shared(repeated)
         for part, data, offsets in chunks(batches, "text"):
             words, first, _, row = _candidates(data, offsets, size, shared)
             if len(first):
-                lengths, own = [], []
-                for p in part.column("places").to_pylist():
-                    own.append(bytes.fromhex(p or ""))
-                    lengths.append(len(own[-1]) // 4)
-                own = np.frombuffer(b"".join(own), np.int32) + np.repeat(words.row_first[:-1], lengths)
+                places = part.column("places")
+                own = places.flatten().to_numpy() + np.repeat(words.row_first[:-1], places.value_lengths().to_numpy())
                 first = first[~np.isin(first, own)]
             gone = covered(first, size, len(words.key))
             removed = np.bincount(words.row[gone], minlength=part.num_rows)

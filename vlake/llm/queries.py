@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlake.llm import credentials, decontaminate, passages
+from vlake.llm import credentials, decontaminate, jaccard, languages, licenses, passages
 from vlake.sources.tables import read_table
 
 
@@ -32,3 +32,28 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     found = passages.remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word n-grams."""
+    docs = read_table(spark, root, "documents").select(F.coalesce("doc_id", F.lit(passages.NO_ID)).alias("doc"), "text")
+    return jaccard.link_documents(docs, size=3, percent=90).select(
+        F.nullif("doc", F.lit(passages.NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.nullif("component", F.lit(passages.NO_ID)).alias("component_id"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def fold(row_id: str, folds: int) -> Column:
+    """A fixed fold for each row id; a null id counts as an empty text."""
+    return F.pmod(F.crc32(F.coalesce(F.col(row_id).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a third of them is held out from training."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
+    model = languages.train(docs.where("not held_out").select("text", "lang"))
+    return languages.identify(docs.select("doc_id", "text", "held_out"), model).drop("text")
