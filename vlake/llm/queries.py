@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlake.llm import credentials, decontaminate, jaccard, languages, licenses, passages
+from vlake.llm import credentials, decontaminate, jaccard, languages, licenses, passages, toxicity
 from vlake.sources.tables import read_table
 
 
@@ -57,3 +57,11 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
     model = languages.train(docs.where("not held_out").select("text", "lang"))
     return languages.identify(docs.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is; a fifth of them is held out from training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 5) == 0)
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

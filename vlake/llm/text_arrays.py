@@ -106,6 +106,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Wor
     return Words(mix(key), start, np.searchsorted(start, offsets))
 
 
+def stems(words: Words, data: np.ndarray, offsets: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each word."""
+    end = np.repeat(offsets[1:], words.counts)
+    out, inside = np.zeros(len(words.start), np.uint64), np.ones(len(words.start), bool)
+    for i in range(size):
+        at = words.start + i
+        value = values[data[np.minimum(at, len(data) - 1)]]
+        inside &= (at < end) & (value != 0)
+        out = (out + np.where(inside, value, np.uint64(0))) * np.uint64(_BASE)
+    return mix(out)
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` consecutive words within one row."""
     n = len(words.key)
