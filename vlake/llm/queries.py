@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlake.llm import credentials, decontaminate, jaccard, languages, licenses, passages, toxicity
+from vlake.llm import credentials, decontaminate, jaccard, languages, licenses, passages, pieces, search, toxicity, web_archives
+from vlake.session import scratch_path, stored
 from vlake.sources.tables import read_table
 
 
@@ -65,3 +68,31 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
     model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
     return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written into packed web archives and read back from them."""
+    folder = scratch_path(spark, "web-archive")
+    pages = web_archives.with_originals(read_table(spark, root, "pages"))
+    packages = stored(web_archives.write_packages(pages, folder), "web-packages")
+    return web_archives.read_packages(packages.repartition(max(1, packages.count())), folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as SentencePiece ids, decoded again to check them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pieces.encode_texts(docs, piece_model()).select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "exact")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all documents for every fiftieth one as query."""
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("doc"), "text")
+    asked = docs.where("doc % 50 = 0").withColumnRenamed("doc", "query")
+    return search.search(docs, asked).select(F.col("query").alias("query_id"), "rank", F.col("doc").alias("doc_id"), "score")
