@@ -6,7 +6,7 @@ only one of each class takes part in the join:
 
 1. N-grams are ordered rare first by counts over all documents. Sets that link share
    one of the first ``|A| - ceil(percent * |A| / 100) + 1`` n-grams of this order.
-2. Classes that share such an n-gram are paired with the smallest of them. Pairs that
+2. Classes that share such an n-gram are paired with one of them, chosen by hash. Pairs that
    differ too much in size, in where the shared n-gram stands (positional filter) or
    in how their n-grams spread over ``BINS`` hash ranges (suffix filter) cannot link;
    the rest is verified once per pair.
@@ -32,6 +32,7 @@ from vlake.session import stored
 
 LETTERS = alphabet(WHITESPACE, lower=True)
 BINS = 64
+LEADERS = 8  # ways to choose the class that the others of an n-gram are compared with first
 COUNT_CELLS = 1 << 20
 
 
@@ -194,9 +195,10 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     counts = spark.sparkContext.broadcast(ngram_counts(docs, size))
     index = stored(prefixes(classes, size, percent, counts), "ngram-index")
 
-    leaders = (index.groupBy("ngram").agg(F.min(F.struct("doc", "n", "pos")).alias("a"), F.max("doc").alias("last"))
-               .where("a.doc < last").select("ngram", *(F.col(f"a.{c}").alias(f"a_{c}") for c in ("doc", "n", "pos"))))
-    near = _pairs(leaders.join(_named(index, "b"), "ngram").where("a_doc < b_doc"), percent)
+    chosen = F.xxhash64("doc", F.pmod("ngram", F.lit(LEADERS)))
+    leaders = (index.groupBy("ngram").agg(F.min_by(F.struct("doc", "n", "pos"), chosen).alias("a"), F.count("*").alias("docs"))
+               .where("docs > 1").select("ngram", *(F.col(f"a.{c}").alias(f"a_{c}") for c in ("doc", "n", "pos"))))
+    near = _pairs(leaders.join(_named(index, "b"), "ngram").where("a_doc <> b_doc"), percent)
     near = stored(_spread_alike(near, sizes, percent), "near-pairs")
     links = stored(verified(near, classes, size, percent), "near-links")
 
