@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from vlake.llm.text_arrays import chunks
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 200_000  # encoded words that a task remembers
+KEPT_WORDS = 500_000  # encoded words that a task remembers
 
 
 class Pieces:
@@ -40,12 +41,14 @@ class Pieces:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.piece) if sp.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(self.piece) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
         self.score = {p: sp.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # last two letters to the longest piece that ends on them
+        for p in self.ids:
+            self.reach[p[-2:]] = max(len(p), self.reach.get(p[-2:], 1))
         self.raw = [p.replace(SPACE, " ").encode() for p in self.piece]
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
         self.known: dict[str, tuple[int, ...]] = {}
-        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging step by step: the best-scored neighbours first, the leftmost of equals."""
@@ -65,7 +68,7 @@ class Pieces:
         """Encode new words in sorted order; ``ends[i]`` is where the last piece of the first ``i`` letters begins."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        before, ends = "", [0]
+        before, ends, score, fits = "", [0], self.score, self.fits
         for word in sorted(words - self.known.keys()):
             shared = 0
             for a, b in zip(before, word):
@@ -74,9 +77,9 @@ class Pieces:
                 shared += 1
             del ends[shared + 1:]
             for i in range(shared + 1, len(word) + 1):
-                for start in range(max(0, i - self.longest), i):
+                for start in range(max(0, i - self.reach.get(word[i - 2:i], 1)), i):
                     piece = word[start:i]
-                    if (start == i - 1 or piece in self.score) and self.fits(word[ends[start]:start], piece):
+                    if (piece in score or start == i - 1) and fits(word[ends[start]:start], piece):
                         ends.append(start)
                         break
             before, found, i = word, [], len(word)
@@ -85,12 +88,11 @@ class Pieces:
                 i = ends[i]
             self.known[word] = tuple(x for p in reversed(found) for x in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()]))
 
-    def encode(self, text: str) -> list[int]:
-        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        new = set(words)
-        if not new <= self.known.keys():
-            self.learn(new)
-        return [i for w in words for i in self.known[w]]
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        self.learn(set().union(*words))
+        known = self.known
+        return [list(chain.from_iterable([known[w] for w in own])) for own in words]
 
     def decode(self, ids) -> str:
         raw = self.raw
@@ -114,8 +116,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
         for part, data, offsets in chunks(batches, text):
             raw = data.tobytes()
             texts = [raw[a:b].decode() for a, b in zip(offsets, offsets[1:])]
-            own.learn({w for t in texts if t for w in WORD.findall(SPACE + t.replace(" ", SPACE))})
-            ids = [own.encode(t) for t in texts]
+            ids = own.encode_all(texts)
             exact = [own.decode(i) == t for i, t in zip(ids, texts)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(exact)],
                                              [*part.schema.names, "pieces", "exact"])
