@@ -13,6 +13,8 @@ sample gives models that find nothing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +85,13 @@ def fit_ratios(samples: DataFrame) -> list[float]:
                .where("pair is not null").groupBy("pair")
                .agg(F.count_if(F.col("label") == 1).alias("random"), F.count_if(F.col("label") == 0).alias("ordinary"))
                .collect())
-    import math
-
     seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counted}
     if not any(a for a, _ in seen.values()) or not any(b for _, b in seen.values()):
         return [-1.0] * (n * n)
-    row = [[sum(seen.get(a * n + b, (0, 0))[k] for b in range(n)) for a in range(n)] for k in (0, 1)]
-    chance = lambda k, a, b: (seen.get(a * n + b, (0, 0))[k] + 0.5) / (row[k][a] + 0.5 * n)
+    count = lambda k, a, b: seen.get(a * n + b, (0, 0))[k]
+    row = [[sum(count(k, a, b) for b in range(n)) for a in range(n)] for k in (0, 1)]
+    alone = [[(sum(count(k, a, b) for a in range(n)) + 0.5) / (sum(row[k]) + 0.5 * n) for b in range(n)] for k in (0, 1)]
+    chance = lambda k, a, b: (count(k, a, b) + 5 * alone[k][b]) / (row[k][a] + 5)  # rare pairs lean on the second character
     return [math.log(chance(0, a, b) / chance(1, a, b)) for a in range(n) for b in range(n)]
 
 
