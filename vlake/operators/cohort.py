@@ -85,7 +85,9 @@ def _group(g: Group) -> Column:
 
 
 def cohort_condition(cohorts: list[Cohort]) -> Column:
-    """The request as one boolean column (OR over cohorts, AND over groups)."""
+    """The request as one boolean column (OR over cohorts, AND over groups); no cohort selects everybody."""
+    if not cohorts:
+        return F.lit(True)
     per = [reduce(lambda a, b: a & b, [_group(g) for g in c.groups], F.lit(True)) for c in cohorts]
     return reduce(lambda a, b: a | b, per, F.lit(False))
 

@@ -21,13 +21,16 @@ def array_stats(df: DataFrame, column: str, filter_text: str | None = None) -> D
 
 
 def numeric_stats(df: DataFrame, columns: list[str], filter_text: str | None = None) -> DataFrame:
-    """One row per column: ``column_name, min_value, max_value`` as double.
+    """One row per column: ``column_name, min_value, max_value`` as double; an array
+    column counts with all its elements.
 
     One aggregate pass over all columns, then unpivoted.
     """
     aggs = []
     for c in columns:
-        aggs += [F.min(c).cast("double").alias(f"min_{c}"), F.max(c).cast("double").alias(f"max_{c}")]
+        array = df.schema[c].dataType.typeName() == "array"
+        least, most = (F.array_min(c), F.array_max(c)) if array else (F.col(c), F.col(c))
+        aggs += [F.min(least).cast("double").alias(f"min_{c}"), F.max(most).cast("double").alias(f"max_{c}")]
     one = df.where(user_filter(filter_text)).agg(*aggs)
     stacked = ", ".join(f"'{c}', min_{c}, max_{c}" for c in columns)
     return one.selectExpr(f"stack({len(columns)}, {stacked}) as (column_name, min_value, max_value)")

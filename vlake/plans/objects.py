@@ -86,7 +86,7 @@ def ingest_combined_files(spark: SparkSession, root: str) -> DataFrame:
     subst = substitute_file_refs(spark, root)
     lines = read_table(spark, root, "landing").where(
         (F.col("strategy") == "append") & (F.col("target_table") == "biosample") & (F.col("format") == "json"))
-    lines = lines.dropDuplicates(["request_id", "file_name", "line_no"])
+    lines = lines.dropDuplicates(["request_id", "file_name", "line_no", "line"])
     keys = ["request_id", "file_name", "line_no"]
     parsed = parse_lines(lines.join(subst.select(*keys), keys, "left_semi"), BIOSAMPLE)
     parsed = parsed.drop("vcf_file_ref", "index_file_refs").join(subst, keys)
@@ -123,18 +123,15 @@ def object_descriptor_merge(spark: SparkSession, root: str) -> DataFrame:
     g = d.groupBy(F.col("file_id").alias("object_id")).agg(
         F.count(F.lit(1)).alias("descriptors"),
         F.array_sort(F.collect_set("source")).alias("sources"),
-        F.count_distinct("name").alias("_names"), F.min("name").alias("name"),
-        F.count_distinct("size").alias("_sizes"), F.max("size").alias("size"),
-        F.count_distinct("mime_type").alias("_mimes"), F.max("mime_type").alias("mime_type"),
-        F.count_distinct("kind").alias("_kinds"), F.max("kind").alias("kind"),
-        F.count_distinct("checksum_md5").alias("_md5s"), F.max("checksum_md5").alias("checksum_md5"),
-        F.count_distinct("checksum_crc32c").alias("_crcs"), F.max("checksum_crc32c").alias("checksum_crc32c"),
+        *(f(c).alias(f"_{name}_{c}") for c in ("name", "size", "mime_type", "kind", "checksum_md5", "checksum_crc32c")
+          for name, f in (("least", F.min), ("most", F.max))),
         F.min("created").alias("created"))
+    differs = lambda c, reason: F.when(F.col(f"_least_{c}") != F.col(f"_most_{c}"), F.lit(reason))
     reasons = F.filter(F.array(
-        F.when(F.col("_names") > 1, F.lit("name")), F.when(F.col("_sizes") > 1, F.lit("size")),
-        F.when(F.col("_mimes") > 1, F.lit("mime_type")), F.when(F.col("_kinds") > 1, F.lit("file and directory")),
-        F.when(F.col("_md5s") > 1, F.lit("md5")), F.when(F.col("_crcs") > 1, F.lit("crc32c"))),
+        differs("name", "name"), differs("size", "size"), differs("mime_type", "mime_type"),
+        differs("kind", "file and directory"), differs("checksum_md5", "md5"), differs("checksum_crc32c", "crc32c")),
         lambda x: x.isNotNull())
-    return g.select("object_id", "descriptors", "sources", "name", "size", "mime_type", "kind",
-                    "checksum_md5", "checksum_crc32c", "created",
+    return g.select("object_id", "descriptors", "sources", F.col("_least_name").alias("name"),
+                    *(F.col(f"_most_{c}").alias(c) for c in ("size", "mime_type", "kind", "checksum_md5", "checksum_crc32c")),
+                    "created",
                     (F.size(reasons) > 0).alias("conflict"), reasons.alias("conflicts"))

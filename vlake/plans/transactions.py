@@ -99,8 +99,11 @@ def journal_entries(txlog: DataFrame) -> DataFrame:
         F.coalesce("terminated_at", "created_at").alias("entry_timestamp"))
 
 
-def remove_failed_jobs(journal: DataFrame, failed_flights: DataFrame) -> DataFrame:
-    """Drop entries whose mutation names a flight of a failed job."""
+def remove_failed_jobs(journal: DataFrame, failed_flights: DataFrame, failed_transactions: DataFrame) -> DataFrame:
+    """Drop entries whose mutation names a flight of a failed job, and those of its
+    transaction (the entry of the rollback itself names no flight)."""
+    journal = journal.join(failed_transactions.select(F.col("transaction_id").alias("resource_key")), "resource_key",
+                           "left_anti").select(journal.columns)
     fid = F.get_json_object("mutation", "$.FLIGHT_ID")
     return journal.withColumn("_fid", fid).join(
         failed_flights.select(F.col("flight_id").alias("_fid")), "_fid", "left_anti").drop("_fid")
@@ -112,7 +115,7 @@ def journal_history(spark: SparkSession, root: str) -> DataFrame:
     txlog = read_table(spark, root, "txlog")
     failed = (txlog.join(rolled_back_ids(txlog), "transaction_id", "left_semi")
               .where(F.col("lock").isNotNull()).select(F.col("lock").alias("flight_id")).distinct())
-    j = remove_failed_jobs(journal_entries(txlog), failed)
+    j = remove_failed_jobs(journal_entries(txlog), failed, rolled_back_ids(txlog))
     w = Window.partitionBy("resource_type", "resource_key").orderBy(
         F.col("entry_timestamp").desc(), F.col("entry_type").asc())
     return j.withColumn("position", F.row_number().over(w).cast("bigint"))

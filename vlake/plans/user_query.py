@@ -25,6 +25,7 @@ def run_query(repo: Repository, sql: str, args: dict | None = None,
     if not text.lower().startswith(("select", "with", "(")):
         raise ValueError("only SELECT statements can be run")
     register_views(repo, members)
+    repo.spark.sql(f"select * from (\n{text}\n) limit 0", args=args or {})  # a statement that writes does not parse here
     return repo.spark.sql(text, args=args or {})
 
 

@@ -57,8 +57,18 @@ def distinct_lines(landing: DataFrame) -> DataFrame:
 
 
 def is_object(line: Column) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` is null otherwise)."""
-    return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else.
+
+    ``json_object_keys`` alone accepts text behind the object; as the only element of
+    an array such a line does not parse or counts as more than one.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(line).isNotNull() & alone, F.lit(False))
+
+
+def is_string(line: str, key: str) -> Column:
+    """True when ``key`` of the JSON object in column ``line`` holds a string."""
+    return F.coalesce(F.expr(f"schema_of_variant(variant_get(try_parse_json({line}), '$.{key}'))") == "STRING", F.lit(False))
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
@@ -114,7 +124,7 @@ def parse_lines(df: DataFrame, schema: T.StructType, line_col: str = "line",
 
 
 def file_requests(landing: DataFrame) -> DataFrame:
-    """Distinct file-load requests with a non-null ``targetPath``.
+    """Distinct file-load requests whose ``targetPath`` is a string.
 
     Returns ``request_id, load_tag, file_name, line_no, source_path,
     target_path, description, mime_type, md5``.
@@ -122,7 +132,7 @@ def file_requests(landing: DataFrame) -> DataFrame:
     lines = distinct_lines(landing.where(F.col("strategy") == "file_load"))
     p = F.from_json(F.col("line"), FILE_REQUEST)
     return (lines.where(is_object(F.col("line"))).withColumn("_p", p)
-            .where(F.col("_p.targetPath").isNotNull())
+            .where(F.col("_p.targetPath").isNotNull() & is_string("line", "targetPath"))
             .select("request_id", "load_tag", "file_name", "line_no", "landed_at",
                     F.col("_p.sourcePath").alias("source_path"),
                     F.col("_p.targetPath").alias("target_path"),

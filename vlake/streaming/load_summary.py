@@ -31,23 +31,19 @@ LOAD_HISTORY = T.StructType([
 ])
 
 
-def running_counts(rows: DataFrame, late_after: str | None = None) -> DataFrame:
+def running_counts(rows: DataFrame) -> DataFrame:
     """Streaming ``(load_tag, state, count)`` of distinct rows."""
-    if late_after:
-        distinct = rows.withWatermark("load_time", late_after).dropDuplicatesWithinWatermark()
-    else:
-        distinct = rows.dropDuplicates()
-    return distinct.groupBy("load_tag", "state").agg(F.count(F.lit(1)).alias("count"))
+    return rows.dropDuplicates().groupBy("load_tag", "state").agg(F.count(F.lit(1)).alias("count"))
 
 
 def start(spark: SparkSession, source: str, output: str, checkpoint: str,
-          available_now: bool = True, late_after: str | None = None,
+          available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from a folder of load-history Parquet files."""
     reader = spark.readStream.schema(LOAD_HISTORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = running_counts(reader.parquet(source), late_after)
+    counts = running_counts(reader.parquet(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
