@@ -6,10 +6,10 @@ only one of each class takes part in the join:
 
 1. N-grams are ordered rare first by counts over all documents. Sets that link share
    one of the first ``|A| - ceil(percent * |A| / 100) + 1`` n-grams of this order.
-2. Classes that share such an n-gram are paired with one of them, chosen by hash. Pairs that
-   differ too much in size, in where the shared n-gram stands (positional filter) or
-   in how their n-grams spread over ``BINS`` hash ranges (suffix filter) cannot link;
-   the rest is verified once per pair.
+2. Classes that share such an n-gram are paired with one of them, chosen by hash; each
+   class keeps the ``LEADERS`` it shares most n-grams with. Pairs that differ too much in
+   size, in where the shared n-gram stands (positional filter) or in how their n-grams
+   fall into hash ranges (suffix filters) cannot link; the rest is verified once per pair.
 3. Where classes of an n-gram are still in different groups, those outside its largest
    group are paired with all others and verified too. A group of near copies is
    therefore linked through a few members and never written out as pairs, and no link
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vlake.llm.components import connected
@@ -32,7 +32,8 @@ from vlake.session import stored
 
 LETTERS = alphabet(WHITESPACE, lower=True)
 BINS = 64
-LEADERS = 8  # ways to choose the class that the others of an n-gram are compared with first
+PARITY_BITS = 128
+LEADERS = 8  # classes that each class is compared with first, and ways to choose them
 COUNT_CELLS = 1 << 20
 
 
@@ -110,8 +111,19 @@ def ngram_counts(docs: DataFrame, size: int) -> np.ndarray:
     return out.ravel()
 
 
+def _parity(keys, row, rows):
+    """Whether each of ``PARITY_BITS`` hash ranges holds an odd number of a row's n-grams: two 64-bit numbers.
+
+    Every n-gram that only one of two sets has flips one bit, so sets differ in at
+    least as many n-grams as their numbers differ in bits.
+    """
+    bins = row * PARITY_BITS + (keys // np.uint64(BINS) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(bins, minlength=rows * PARITY_BITS) & 1).astype(np.uint8).reshape(rows, PARITY_BITS)
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
 def prefixes(classes: DataFrame, size: int, percent: int, counts) -> DataFrame:
-    """The rare n-grams of each class: ``ngram``, ``doc``, ``n`` and place ``pos`` in the order."""
+    """The rare n-grams of each class: ``ngram``, ``doc``, ``n``, place ``pos`` in the order and parity bits."""
     def run(batches):
         order = counts.value
         for part, keys, edges in _sets(batches, size):
@@ -119,28 +131,45 @@ def prefixes(classes: DataFrame, size: int, percent: int, counts) -> DataFrame:
             row = np.repeat(np.arange(len(n)), n)
             ranked = np.lexsort((keys, order[(keys >> np.uint64(44)).astype(np.int64)], row))
             pos = np.arange(len(keys)) - edges[:-1][row]
+            odd = _parity(keys, row, len(n))
             take = pos < (n - -(-n * percent // 100) + 1)[row]
             doc = part.column("doc").to_numpy(zero_copy_only=False)
             row = row[take]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[ranked][take].view(np.int64)), pa.array(doc[row]), pa.array(n[row], pa.int32()),
-                 pa.array(pos[take], pa.int32())], ["ngram", "doc", "n", "pos"])
+                 pa.array(pos[take], pa.int32()), pa.array(odd[row, 0]), pa.array(odd[row, 1])], ["ngram", *ENTRY])
+
+    return classes.select("doc", "text").mapInArrow(run, "ngram long, doc long, n int, pos int, odd1 long, odd2 long")
 
-    return classes.select("doc", "text").mapInArrow(run, "ngram long, doc long, n int, pos int")
+
+ENTRY = ["doc", "n", "pos", "odd1", "odd2"]  # what the index tells of a class
 
 
 def _named(index: DataFrame, name: str) -> DataFrame:
     return index.select("ngram", *(F.col(c).alias(f"{name}_{c}") for c in index.columns if c != "ngram"))
 
 
-def _pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that may link by length and by where the n-gram they share stands in each."""
+def _alike(percent: int) -> Column:
+    """Whether ``a`` and ``b`` may link by length, by where the n-gram they share stands and by parity."""
     c = F.col
     after = F.least(c("a_n") - c("a_pos"), c("b_n") - c("b_pos"))  # most they can share from here on
     most = after + F.least("a_pos", "b_pos")
-    alike = ((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-             & ((100 + percent) * most >= percent * (c("a_n") + c("b_n"))))
-    return shared.where(alike).select(F.least("a_doc", "b_doc").alias("a"), F.greatest("a_doc", "b_doc").alias("b")).distinct()
+    differ = sum(F.bit_count(c(f"a_{x}").bitwiseXOR(c(f"b_{x}"))) for x in ("odd1", "odd2"))
+    return ((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+            & ((100 + percent) * most >= percent * (c("a_n") + c("b_n")))
+            & ((100 + percent) * differ <= (100 - percent) * (c("a_n") + c("b_n"))))
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.least("a_doc", "b_doc").alias("a"), F.greatest("a_doc", "b_doc").alias("b")).distinct()
+
+
+def _closest(found: DataFrame) -> DataFrame:
+    """For each ``b_doc`` the ``LEADERS`` of its ``a_doc`` that come up most often."""
+    order = F.struct(-F.col("count"), F.xxhash64("a_doc"), "a_doc")
+    return (found.groupBy("b_doc", "a_doc").count().groupBy("b_doc")
+            .agg(F.slice(F.array_sort(F.collect_list(order)), 1, LEADERS).alias("best"))
+            .select("b_doc", F.explode("best.a_doc").alias("a_doc")))
 
 
 def _spread_alike(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -196,21 +225,23 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     index = stored(prefixes(classes, size, percent, counts), "ngram-index")
 
     chosen = F.xxhash64("doc", F.pmod("ngram", F.lit(LEADERS)))
-    leaders = (index.groupBy("ngram").agg(F.min_by(F.struct("doc", "n", "pos"), chosen).alias("a"), F.count("*").alias("docs"))
-               .where("docs > 1").select("ngram", *(F.col(f"a.{c}").alias(f"a_{c}") for c in ("doc", "n", "pos"))))
-    near = _pairs(leaders.join(_named(index, "b"), "ngram").where("a_doc <> b_doc"), percent)
+    leaders = (index.groupBy("ngram").agg(F.min_by(F.struct(*ENTRY), chosen).alias("a"), F.count("*").alias("docs"))
+               .where("docs > 1").select("ngram", *(F.col(f"a.{c}").alias(f"a_{c}") for c in ENTRY)))
+    shared = stored(_named(index, "b").join(leaders, "ngram"), "ngram-shared")
+    near = _pairs(_closest(shared.where("a_doc <> b_doc").where(_alike(percent))))
     near = stored(_spread_alike(near, sizes, percent), "near-pairs")
     links = stored(verified(near, classes, size, percent), "near-links")
 
     groups = connected(links, rounds=2).select(F.col("node").alias("doc"), "component")
-    grouped = index.join(groups, "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
+    grouped = (shared.select("ngram", *(F.col(f"b_{c}").alias(c) for c in ENTRY)).join(groups, "doc", "left")
+               .withColumn("group", F.coalesce("component", "doc")).drop("component"))
     largest = (grouped.groupBy("ngram", "group").count().groupBy("ngram")
                .agg(F.max(F.struct("count", "group")).alias("m"), F.count("*").alias("groups"))
                .where("groups > 1").select("ngram", F.col("m.group").alias("largest")))
     mixed = stored(grouped.join(largest, "ngram"), "ngram-mixed")
     far = _named(mixed.where("group <> largest").drop("largest"), "a").join(_named(mixed, "b"), "ngram")
     far = far.where("a_group <> b_group and (b_group = b_largest or a_doc < b_doc)")
-    far = _spread_alike(_pairs(far, percent).join(near, ["a", "b"], "left_anti"), sizes, percent)
+    far = _spread_alike(_pairs(far.where(_alike(percent))).join(near, ["a", "b"], "left_anti"), sizes, percent)
     links = links.union(verified(stored(far, "far-pairs"), classes, size, percent))
 
     same_set = sizes.join(firsts, ["a", "b"]).where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
