@@ -127,6 +127,15 @@ def test_licenses(spark):
     assert (found[5]["n_base"], found[5]["labels"], found[5]["score"]) == (0, "apache", 1.0)
 
 
+def test_every_license_by_identifier():
+    for label, _, _, ident in licenses.LICENSES:
+        for notice in (f"licensed under {ident}", f"released under the {ident} license", f"{ident} license", f"distributed under {ident} 4 0"):
+            assert [x[2] for x in licenses.detect(f" {notice} ")] == [label], notice
+    for notice, label in [("licensed under cc by nc 4 0", "cc-by-nc"), ("released under the gnu gpl v3", "gpl"), ("gplv3 license", "gpl"),
+                          ("apache 2 0 license", "apache"), ("spdx license identifier mit 0", "mit-0")]:
+        assert [x[2] for x in licenses.detect(f" {notice} ")] == [label], notice
+
+
 def test_web_archive_round_trip(spark, tmp_path):
     long = "<p>ü</p>" * 200
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", None), (4, "http://d", "short"), (5, "http://e", "short"), (None, "http://f", long)]

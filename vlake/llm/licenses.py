@@ -81,13 +81,13 @@ LICENSES = [
     ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv\w+", "cc by nd"),
     ("cc-by", "creative commons", r"creative commons attribution", "cc by"),
 ]
-# How notices name a licence: pattern, priority, certainty. {n}: name, {i}: identifier
-VERSION = r"(?: (?:v|version )?\d+(?: \d+)?)?(?: or later| only)?"
+# How notices name a licence: pattern, priority, certainty. {n}: name or identifier, {i}: identifier, {v}: version
+VERSION = r"(?: ?(?:v|version )?\d+(?: \d+)?)?(?: or later| only)?"
 FORMS = [
-    (r"spdx license identifier {i}\b" + VERSION, 4, 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|provided) under (?:the )?(?:terms of )?(?:the )?{n}(?: licen[sc]e)?\b" + VERSION, 3, 0.95),
-    (r"(?:the |under )?{n} licen[sc]e\b" + VERSION, 2, 0.9),
-    (r"licen[sc]e (?:is )?{i}\b" + VERSION, 2, 0.7),
+    (r"spdx license identifier {i}{v}\b", 4, 1.0),
+    (r"(?:licen[sc]ed|released|distributed|available|provided) under (?:the )?(?:terms of )?(?:the )?{n}{v}(?: licen[sc]e{v})?\b", 3, 0.95),
+    (r"(?:the |under )?{n}{v} licen[sc]e{v}\b", 2, 0.9),
+    (r"licen[sc]e (?:is )?{i}{v}\b", 2, 0.7),
 ]
 # Sentences of the licence texts themselves: label, keyword, pattern
 SENTENCES = [
@@ -112,9 +112,11 @@ def rules():
     """``(label, priority, certainty, pattern)`` of every rule, and an automaton from keywords to rules."""
     found, gate = [], {}
     for label, keyword, name, ident in LICENSES:
+        either = f"(?:{name}|(?:gnu )?{ident})"
         for form, priority, certainty in FORMS:
-            gate.setdefault(ident if "{i}" in form else keyword, []).append(len(found))
-            found.append((label, priority, certainty, re.compile(r"\b" + form.format(n=name, i=ident))))
+            for word in {ident} if "{i}" in form else {keyword, ident}:
+                gate.setdefault(word, []).append(len(found))
+            found.append((label, priority, certainty, re.compile(r"\b" + form.format(n=either, i=ident, v=VERSION))))
     for label, keyword, pattern in SENTENCES:
         gate.setdefault(keyword, []).append(len(found))
         found.append((label, 5 if label != "proprietary" else 1, 1.0 if label != "proprietary" else 0.5, re.compile(r"\b" + pattern + r"\b")))
@@ -129,12 +131,12 @@ def detect(words: str) -> list[tuple[int, int, str, float]]:
     """Start, end, label and certainty of the notices in lower-case words joined by spaces."""
     known, search = rules()
     tried = {n for _, numbers in search.iter(words) for n in numbers}
-    matches = sorted((-known[n][1], m.start() - m.end(), m.start(), m.end(), known[n][0], known[n][2])
+    matches = sorted((-known[n][1], m.start() - m.end(), m.start(), m.end(), n)
                      for n in tried for m in known[n][3].finditer(words))
     kept: list[tuple[int, int, str, float]] = []
-    for _, _, start, end, label, certainty in matches:  # higher priority first, then longer
+    for _, _, start, end, n in matches:  # higher priority first, then longer, then the rule listed first
         if not any(a <= start and end <= b for a, b, _, _ in kept):
-            kept.append((start, end, label, certainty))
+            kept.append((start, end, known[n][0], known[n][2]))
     return sorted(kept)
 
 
