@@ -118,13 +118,14 @@ def test_pieces_equal_the_library(docs):
 
 def test_licenses(spark):
     texts = ["Released under the MIT\n * License.", "GNU Lesser General Public License v2.1", None, "", "mit license mit license",
-             "SPDX-License-Identifier: Apache-2.0"]
+             "SPDX-License-Identifier: Apache-2.0", "Released under MIT.", "Available under BSD 3-Clause"]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert (found[0]["n_base"], found[0]["first_word"], found[0]["labels"]) == (1, 3, "mit")
     assert (found[1]["base_labels"], found[1]["labels"]) == ("gpl", "gpl,lgpl")
     assert (found[2]["n_words"], found[2]["labels"], found[2]["score"]) == (0, "", 0.0)
     assert (found[4]["n_base"], found[4]["last_word"]) == (2, 2)
     assert (found[5]["n_base"], found[5]["labels"], found[5]["score"]) == (0, "apache", 1.0)
+    assert [found[i]["labels"] for i in (6, 7)] == ["mit", "bsd-3-clause"]
 
 
 def test_every_license_by_identifier():
@@ -136,6 +137,13 @@ def test_every_license_by_identifier():
         assert [x[2] for x in licenses.detect(f" {notice} ")] == [label], notice
 
 
+def test_license_keywords_skip_no_rule():
+    for name, label in [("expat", "mit"), ("x11", "mit"), ("internet systems consortium", "isc"), ("creative commons zero", "cc0"),
+                        ("png reference library", "libpng"), ("do what the fuck you want to public", "wtfpl"), ("zero clause bsd", "0bsd")]:
+        for notice in (f"{name} license", f"{name} licence", *(f"{x} under the {name}" for x in "licensed licenced released distributed available provided".split())):
+            assert [x[2] for x in licenses.detect(f" {notice} ")] == [label], notice
+
+
 def test_web_archive_round_trip(spark, tmp_path):
     long = "<p>ü</p>" * 200
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", None), (4, "http://d", "short"), (5, "http://e", "short"), (None, "http://f", long)]

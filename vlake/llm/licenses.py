@@ -2,7 +2,7 @@
 
 A text is reduced to lower-case words, so comment marks, line breaks and punctuation
 inside a notice do not matter. A keyword search over the text decides which rules
-are tried. Every rule has a priority; a match that lies inside one of higher
+are tried: those with a keyword of the licence and one of the form in the text. Every rule has a priority; a match that lies inside one of higher
 priority, or inside a longer one of the same, is suppressed.
 
 Base phrases are counted apart from the rules: each place where the words of one
@@ -25,7 +25,7 @@ from vlake.llm.text_arrays import NON_WORD, alphabet, chunks, find_words
 
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# label, keyword that every notice holds, name as a pattern over lower-case words, identifier as words
+# label, keywords (every form of the name holds one), name as a pattern over lower-case words, identifier as words
 LICENSES = [
     ("agpl", "affero", r"(?:gnu )?affero general public", "agpl"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public", "lgpl"),
@@ -34,7 +34,7 @@ LICENSES = [
     ("gpl", "general public", r"(?:gnu )?general public", "gpl"),
     ("apache", "apache", r"apache(?: software)?", "apache"),
     ("mit-0", "attribution", r"mit no attribution", "mit 0"),
-    ("mit", "mit", r"(?:mit|expat|x11)", "mit"),
+    ("mit", "mit|expat|x11", r"(?:mit|expat|x11)", "mit"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|original bsd|4 clause bsd)", "bsd 4 clause"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|new bsd|modified bsd|3 clause bsd)", "bsd 3 clause"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|simplified bsd|2 clause bsd)", "bsd 2 clause"),
@@ -47,14 +47,14 @@ LICENSES = [
     ("cpl", "common public", r"common public(?! attribution)", "cpl"),
     ("cpal", "common public attribution", r"common public attribution", "cpal"),
     ("eupl", "european union", r"european union public", "eupl"),
-    ("isc", "isc", r"(?:isc|internet systems consortium)", "isc"),
+    ("isc", "isc|internet systems", r"(?:isc|internet systems consortium)", "isc"),
     ("zlib", "zlib", r"zlib(?: libpng)?", "zlib"),
-    ("libpng", "libpng", r"(?:libpng|png reference library)", "libpng"),
+    ("libpng", "libpng|png reference", r"(?:libpng|png reference library)", "libpng"),
     ("bsl", "boost", r"boost software", "bsl"),
     ("busl", "business source", r"business source", "busl"),
     ("artistic", "artistic", r"(?:perl )?artistic", "artistic"),
     ("unlicense", "unlicense", r"unlicense", "unlicense"),
-    ("wtfpl", "wtfpl", r"(?:wtfpl|do what the fuck you want to public)", "wtfpl"),
+    ("wtfpl", "wtfpl|do what the fuck", r"(?:wtfpl|do what the fuck you want to public)", "wtfpl"),
     ("psf", "python", r"python software foundation", "psf"),
     ("python", "python", r"python", "python 2 0"),
     ("ruby", "ruby", r"ruby", "ruby"),
@@ -73,7 +73,7 @@ LICENSES = [
     ("odbl", "open database", r"open data(?:base| commons open database)", "odbl"),
     ("sspl", "server side public", r"server side public", "sspl"),
     ("elastic", "elastic", r"elastic", "elastic"),
-    ("cc0", "cc0", r"(?:creative commons zero|cc0)", "cc0"),
+    ("cc0", "cc0|creative commons zero", r"(?:creative commons zero|cc0)", "cc0"),
     ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike", "cc by nc sa"),
     ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv\w+", "cc by nc nd"),
     ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial", "cc by nc"),
@@ -81,13 +81,13 @@ LICENSES = [
     ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv\w+", "cc by nd"),
     ("cc-by", "creative commons", r"creative commons attribution", "cc by"),
 ]
-# How notices name a licence: pattern, priority, certainty. {n}: name or identifier, {i}: identifier, {v}: version
+# How notices name a licence: keywords, pattern, priority, certainty. {n}: name or identifier, {i}: identifier, {v}: version
 VERSION = r"(?: ?(?:v|version )?\d+(?: \d+)?)?(?: or later| only)?"
 FORMS = [
-    (r"spdx license identifier {i}{v}\b", 4, 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|provided) under (?:the )?(?:terms of )?(?:the )?{n}{v}(?: licen[sc]e{v})?\b", 3, 0.95),
-    (r"(?:the |under )?{n}{v} licen[sc]e{v}\b", 2, 0.9),
-    (r"licen[sc]e (?:is )?{i}{v}\b", 2, 0.7),
+    ("spdx", r"spdx license identifier {i}{v}\b", 4, 1.0),
+    ("ed under |available under ", r"(?:licen[sc]ed|released|distributed|available|provided) under (?:the )?(?:terms of )?(?:the )?{n}{v}(?: licen[sc]e{v})?\b", 3, 0.95),
+    ("license|licence", r"(?:the |under )?{n}{v} licen[sc]e{v}\b", 2, 0.9),
+    ("license|licence", r"licen[sc]e (?:is )?{i}{v}\b", 2, 0.7),
 ]
 # Sentences of the licence texts themselves: label, keyword, pattern
 SENTENCES = [
@@ -109,28 +109,30 @@ SENTENCES = [
 
 @lru_cache(maxsize=1)
 def rules():
-    """``(label, priority, certainty, pattern)`` of every rule, and an automaton from keywords to rules."""
+    """``(label, priority, certainty, pattern)`` of every rule, the rules by pairs of keywords, and an automaton of these."""
     found, gate = [], {}
-    for label, keyword, name, ident in LICENSES:
+    for label, keywords, name, ident in LICENSES:
         either = f"(?:{name}|(?:gnu )?{ident})"
-        for form, priority, certainty in FORMS:
-            for word in {ident} if "{i}" in form else {keyword, ident}:
-                gate.setdefault(word, []).append(len(found))
+        for openers, form, priority, certainty in FORMS:
+            for word in {ident} if "{n}" not in form else {*keywords.split("|"), ident}:
+                for opener in openers.split("|"):
+                    gate.setdefault(opener, {}).setdefault(word, []).append(len(found))
             found.append((label, priority, certainty, re.compile(r"\b" + form.format(n=either, i=ident, v=VERSION))))
     for label, keyword, pattern in SENTENCES:
-        gate.setdefault(keyword, []).append(len(found))
+        gate.setdefault(keyword, {}).setdefault(keyword, []).append(len(found))
         found.append((label, 5 if label != "proprietary" else 1, 1.0 if label != "proprietary" else 0.5, re.compile(r"\b" + pattern + r"\b")))
     search = ahocorasick.Automaton()
-    for keyword, numbers in gate.items():
-        search.add_word(keyword, numbers)
+    for word in {*gate, *(w for words in gate.values() for w in words)}:
+        search.add_word(word, word)
     search.make_automaton()
-    return found, search
+    return found, gate, search
 
 
 def detect(words: str) -> list[tuple[int, int, str, float]]:
     """Start, end, label and certainty of the notices in lower-case words joined by spaces."""
-    known, search = rules()
-    tried = {n for _, numbers in search.iter(words) for n in numbers}
+    known, gate, search = rules()
+    seen = {word for _, word in search.iter(words)}
+    tried = {n for opener in seen & gate.keys() for word in seen & gate[opener].keys() for n in gate[opener][word]}
     matches = sorted((-known[n][1], m.start() - m.end(), m.start(), m.end(), n)
                      for n in tried for m in known[n][3].finditer(words))
     kept: list[tuple[int, int, str, float]] = []
@@ -141,7 +143,6 @@ def detect(words: str) -> list[tuple[int, int, str, float]]:
 
 
 LETTERS = alphabet(NON_WORD, lower=True)
-HINTS = re.compile(rb"(?i)licen[sc]|permission|redistribut|rights|gnu|creativecommons|unencumbered|apache|mozilla|boost")
 PHRASE = re.compile("(?<= )(?:" + "|".join(BASE) + ")(?= )")
 SPACES = bytes(32 if b in NON_WORD else b + 32 * (65 <= b <= 90) for b in range(256))
 
@@ -156,11 +157,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             base, labels, score = [""] * n, [""] * n, np.zeros(n)
             raw = data.tobytes()
             for i in range(n):
-                text = raw[offsets[i]:offsets[i + 1]]
-                if not HINTS.search(text):
-                    continue
-                words = f" {' '.join(text.translate(SPACES).decode().split(' '))} "
-                words = re.sub(" +", " ", words)
+                words = re.sub(" +", " ", f" {raw[offsets[i]:offsets[i + 1]].translate(SPACES).decode()} ")
                 hits = [(m.start(), m[0]) for m in PHRASE.finditer(words)]
                 notices = detect(words)
                 own = {BASE[x] for _, x in hits}
