@@ -83,6 +83,14 @@ def test_jaccard_groups(docs, size, percent):
     assert found == plain.components(rows, size, percent)
 
 
+def test_jaccard_short_texts_keep_word_order(spark):
+    rows = list(enumerate(["dog bites", "bites dog", "Dog  bites", "a b c d", "d c b a", "dog"]))
+    df = spark.createDataFrame(rows, "doc long, text string")
+    for size in (3, 5):
+        found = {r["doc"]: r["component"] for r in jaccard.link_documents(df, size, 80).collect()}
+        assert found == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4, 5: 5}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (40, 60), (7, 7), (50, 40)]
     found = dict(components.connected(spark.createDataFrame(links, "a long, b long")).collect())

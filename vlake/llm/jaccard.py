@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vlake.llm.components import connected
-from vlake.llm.text_arrays import WHITESPACE, alphabet, chunks, find_words, mix, windows
+from vlake.llm.text_arrays import WHITESPACE, alphabet, chunks, find_words, mix, powers, windows
 from vlake.session import stored
 
 LETTERS = alphabet(WHITESPACE, lower=True)
@@ -45,7 +45,8 @@ def _sets(batches, size):
         row = words.row[first]
         short = np.flatnonzero((words.counts > 0) & (words.counts < size))
         if len(short):  # fewer words than an n-gram: the whole sequence is the only one
-            whole = [mix(np.cumsum(words.key[words.row_first[r]:words.row_first[r + 1]] * np.uint64(31))[-1:])[0] for r in short]
+            own = (words.key[words.row_first[r]:words.row_first[r + 1]] for r in short)
+            whole = [mix((k * powers(len(k))).sum(keepdims=True))[0] for k in own]
             row, keys = np.r_[row, short], np.r_[keys, np.array(whole, np.uint64)]
         order = np.lexsort((keys, row))
         row, keys = row[order], keys[order]
