@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlake.llm import credentials, decontaminate, jaccard, languages, passages, pieces
+from vlake.llm import credentials, decontaminate, jaccard, languages, pieces
 from vlake.llm.queries import piece_model
 from vlake.session import stored
 from vlake.sources.tables import read_table
@@ -24,11 +24,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word n-grams."""
-    doc = F.coalesce("doc_id", F.lit(passages.NO_ID))
-    groups = jaccard.link_documents(docs.select(doc.alias("doc"), "text"), size=5, percent=80)
-    others = groups.where("doc <> component").select(F.col("doc").alias("copy_id")).distinct()
-    return docs.join(others, doc == F.col("copy_id"), "left_anti")
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word n-grams.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated; a null id counts as the smallest.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard.link_documents(rows.select(F.col("row").alias("doc"), "text"), size=5, percent=80)
+    members = groups.select(F.col("doc").alias("row"), "component").join(rows.select("row", "doc_id"), "row")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(members.select("row").join(first, "row", "left_anti"), "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

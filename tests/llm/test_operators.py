@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import plain
 from vlake.llm import (components, credentials, decontaminate, jaccard, languages, licenses, passages, pieces,
                        search, toxicity, web_archives)
@@ -91,6 +92,14 @@ def test_jaccard_short_texts_keep_word_order(spark):
         assert found == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4, 5: 5}
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    first, second, third, fourth = (" ".join(WORDS[i:i + 8]) for i in (0, 4, 8, 12))
+    rows = [(None, first), (None, first), (None, second), (5, third), (5, third), (7, third), (7, fourth), (9, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, first), (None, second), (5, third), (7, fourth), (9, None)], key=str)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (40, 60), (7, 7), (50, 40)]
     found = dict(components.connected(spark.createDataFrame(links, "a long, b long")).collect())
