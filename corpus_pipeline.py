@@ -17,8 +17,13 @@ from vlake.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language, and fill in missing languages."""
+    """Drop documents in no known language, and fill in missing languages.
+
+    Where no document has a language to learn from, only those without letters are dropped.
+    """
     model = languages.train(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = languages.identify(docs, model).where("lang_pred <> 'und' and score >= 0.5")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

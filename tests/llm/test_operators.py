@@ -187,6 +187,11 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.score(odd, model).where("score between 0 and 1").count() == 3
 
 
+def test_documents_without_any_language_are_kept(spark):
+    df = spark.createDataFrame([(1, "été", None), (2, "12 !", None), (3, None, None), (4, "words", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, df, "").collect()} == {1, 4}
+
+
 def test_empty_tables(spark, docs):
     none = docs[1].limit(0)
     assert passages.remove_repeated_passages(none, cells=1 << 20).count() == 0
