@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlake.llm import credentials, decontaminate, jaccard, languages, licenses, passages, pieces, search, toxicity, web_archives
+from vlake.llm import byte_tokens, credentials, decontaminate, jaccard, languages, licenses, passages, pieces, search, toxicity, web_archives
 from vlake.session import scratch_path, stored
 from vlake.sources.tables import read_table
 
@@ -91,6 +91,20 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     return pieces.encode_texts(docs, piece_model()).select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "exact")
 
 
+def byte_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The byte-level vocabulary for many languages in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return byte_tokens.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def byte_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as byte-level tokens, and decoded again; ids and bytes are given as digests."""
+    ranks = byte_ranks()
+    encoded = byte_tokens.encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_tokens.decode_tokens(encoded, ranks).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches among all documents for every fiftieth one as query."""
     docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("doc"), "text")
