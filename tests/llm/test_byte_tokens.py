@@ -54,7 +54,7 @@ def test_long_text_is_cut_where_tokens_end(library):
     import numpy as np
     text = " ".join(odd_texts()[7:]) * 3
     data = np.frombuffer(text.encode(), np.uint8)
-    own = byte_tokens.ByteTokens(byte_ranks())
+    own = byte_tokens.Encoder(byte_ranks())
     found = [own.encode(*part)[0] for part in byte_tokens.parts(data, np.array([0, len(data)]), limit=500)]
     assert len(found) > 10 and np.concatenate(found).tolist() == library.encode_ordinary(text)
 

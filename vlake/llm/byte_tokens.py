@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from vlake.llm.text_arrays import CHUNK_BYTES, alphabet, chunks, mix, powers
 
-KEPT_PIECES = 1_000_000  # encoded pieces that a Python process remembers
+AT_ONCE = 1 << 18  # tokens decoded at once
+KEPT_PIECES = 500_000  # encoded pieces that a Python process remembers
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 VALUES = alphabet(b"", lower=False)
@@ -89,16 +90,27 @@ class Store:
         self.keys, self.first, self.size, self.flat = keys[order], first[order], size[order], np.concatenate([self.flat, flat])
 
 
-class ByteTokens:
-    """Encodes and decodes runs of UTF-8 bytes."""
+class Decoder:
+    """The bytes of each token."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.tokenizer = build_tokenizer(ranks)
         tokens = {i: token for token, i in ranks.items()}
         pieces = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        self.token_size = np.array([len(p) for p in pieces])
-        self.token_first = np.cumsum(self.token_size) - self.token_size
-        self.token_bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.size = np.array([len(p) for p in pieces])
+        self.first = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ids stand for; a character may be split over several of them."""
+        parts = [gather(self.bytes, self.first[some], self.size[some]) for some in np.split(ids, range(AT_ONCE, len(ids), AT_ONCE))]
+        return np.concatenate(parts)
+
+
+class Encoder:
+    """Encodes runs of UTF-8 bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokenizer = build_tokenizer(ranks)
         self.known, self.recent = Store(), Store()
 
     def tidy(self) -> None:
@@ -112,8 +124,9 @@ class ByteTokens:
 
     def learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> None:
         """Encode pieces not met before."""
-        raw = data.tobytes()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(start, end)], add_special_tokens=False)]
+        raw, found = data.tobytes(), []
+        for some in batched(zip(start, end), 10_000):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in some], add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         self.recent.add(keys, size, np.fromiter(chain.from_iterable(found), np.int32, int(size.sum())))
 
@@ -148,16 +161,12 @@ class ByteTokens:
         total = np.append(0, np.cumsum(size[which]))
         return gather(np.concatenate(flats), first[which], size[which]), np.diff(total[np.searchsorted(start, offsets)])
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that ids stand for; a character may be split over several of them."""
-        return gather(self.token_bytes, self.token_first[ids], self.token_size[ids])
-
 
-@lru_cache(maxsize=1)
-def tokens_of(raw: tuple[tuple[bytes, int], ...]) -> ByteTokens:
-    """One vocabulary per Python process, so that tasks profit from pieces met earlier."""
+@lru_cache(maxsize=2)
+def remembered(kind: type, ranks: tuple[tuple[bytes, int], ...]):
+    """One encoder and decoder per Python process, so that tasks profit from pieces met earlier."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return ByteTokens(dict(raw))
+    return kind(dict(ranks))
 
 
 def parts(data: np.ndarray, offsets: np.ndarray, limit: int = 4 * CHUNK_BYTES):
@@ -196,7 +205,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", s
         schema = schema.add(name, ArrayType(IntegerType()))
 
     def run(batches):
-        own = tokens_of(shared.value)
+        own = remembered(Encoder, shared.value)
+        sizes = remembered(Decoder, shared.value).size if spans else None
         for part, data, offsets in chunks(batches, text):
             found = [own.encode(*x) for x in parts(data, offsets)]
             ids = np.concatenate([x[0] for x in found])
@@ -204,8 +214,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", s
             at = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
             columns = [ids]
             if spans:
-                sizes, ends = own.token_size[ids], np.append(0, np.cumsum(counts))
-                rows = [character_spans(data[a:b], sizes[c:d]) for a, b, c, d in zip(offsets, offsets[1:], ends, ends[1:])]
+                size, ends = sizes[ids], np.append(0, np.cumsum(counts))
+                rows = [character_spans(data[a:b], size[c:d]) for a, b, c, d in zip(offsets, offsets[1:], ends, ends[1:])]
                 columns += [np.concatenate(x) for x in zip(*rows)]
             yield pa.RecordBatch.from_arrays([*part.columns, *(pa.ListArray.from_arrays(at, pa.array(c, pa.int32())) for c in columns)],
                                              names=[*part.schema.names, *added])
@@ -223,12 +233,12 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "to
     schema = encoded.select(*rest).schema.add("decoded", BinaryType())
 
     def run(batches):
-        own = tokens_of(shared.value)
+        own = remembered(Decoder, shared.value)
         for batch in batches:
             ids = batch.column(tokens)
             counts = np.diff(ids.offsets.to_numpy())
             flat = ids.flatten().to_numpy(zero_copy_only=False)
-            ends = np.append(0, np.cumsum(own.token_size[flat]))[np.append(0, np.cumsum(counts))]
+            ends = np.append(0, np.cumsum(own.size[flat]))[np.append(0, np.cumsum(counts))]
             raw = own.decode(flat)
             column = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(raw)])
             yield pa.RecordBatch.from_arrays([*batch.columns, column.cast(pa.binary())], names=[*batch.schema.names, "decoded"])
