@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vlake.operators.walk import membership, walk
+from vlake.sources.state import Relationship
 
 
 class SnapshotError(Exception):
@@ -63,11 +64,6 @@ def count_values(values: DataFrame, live_root: DataFrame, column: str) -> tuple[
     return int(r["n"]), int(r["missing"])
 
 
-def missing_ids(ids: DataFrame, live_rows: DataFrame) -> DataFrame:
-    """Requested ``row_id`` values with no live row."""
-    return ids.select("row_id").distinct().join(live_rows.select("row_id"), "row_id", "left_anti")
-
-
 def build(live, asset: Asset, roots: DataFrame, materialize: bool = False) -> DataFrame:
     """Walk the asset from ``roots`` and return the ``(table_name, row_id)`` membership."""
     members = walk(live, asset.root_table, roots, asset.relationships, strict=asset.strict,
@@ -91,38 +87,10 @@ def table_view(raw: DataFrame, members: DataFrame, table: str, columns=None) ->
     return out if columns is None else out.select("row_id", *columns)
 
 
-def store(members: DataFrame, path: str) -> DataFrame:
-    """Write membership partitioned by table (so a view reads one partition)."""
-    members.write.mode("errorifexists").partitionBy("table_name").parquet(path)
-    return members.sparkSession.read.parquet(path)
-
-
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def snapshot_projection(df: DataFrame, mapping: dict[str, str], target_types: dict[str, str]) -> DataFrame:
-    """Columns of a snapshot table from a dataset table: ``mapping`` is
-    target -> source column; targets without a source are typed nulls."""
-    cols = []
-    for target, dtype in target_types.items():
-        src = mapping.get(target)
-        cols.append((F.col(src) if src else F.lit(None)).cast(dtype).alias(target))
-    return df.select("row_id", *cols)
-
-
-def record_snapshot_files(snapshot_id: str, file_ids: DataFrame, path: str) -> None:
-    """Append ``(file_id, snapshot_id)`` pairs so lookups find the snapshots
-    holding a file."""
-    (file_ids.select("file_id").distinct().withColumn("snapshot_id", F.lit(snapshot_id))
-     .write.mode("append").partitionBy("snapshot_id").parquet(path))
-
-
-def snapshots_holding(index: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """Snapshots that hold any of the given files."""
-    return index.join(file_ids.select("file_id"), "file_id", "left_semi").select("file_id", "snapshot_id")
-
-
 def tables_with_duplicate_keys(views: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """Names of exported tables holding a primary key more than once (an
     export refuses them)."""
@@ -134,9 +102,28 @@ def tables_with_duplicate_keys(views: dict[str, DataFrame], keys: dict[str, str]
     return out
 
 
-def asset_from_request(root_table: str, root_column: str, primary: list, secondary: list,
-                       name: str = "request") -> Asset:
-    """The asset of a snapshot request: primary relationships first, then the
-    secondary ones, walked strictly from -> to."""
-    return Asset(name=name, root_table=root_table, root_column=root_column,
-                 relationships=list(primary) + list(secondary), strict=True)
+def asset_for_request(root_table: str, root_column: str, requested: list[str], dictionary: str,
+                      relationships: list[Relationship]) -> Asset:
+    """The asset of an access request: the requested tables and the dictionary rows that they name.
+
+    Follows, in this order and only away from the root, the shortest chain of relationships
+    from the root table to each requested one, then every relationship of a requested table
+    with the dictionary. The root's own dictionary columns are not followed.
+    """
+    def turned(r: Relationship, start: str) -> Relationship:
+        return r if r.from_table == start else Relationship(r.name, r.to_table, r.to_column, r.from_table, r.from_column)
+
+    chains, queue = {root_table: []}, [root_table]
+    for table in queue:
+        for r in relationships:
+            if table in (r.from_table, r.to_table) and dictionary not in (r.from_table, r.to_table):
+                step = turned(r, table)
+                if step.to_table not in chains:
+                    chains[step.to_table] = [*chains[table], step]
+                    queue.append(step.to_table)
+    lost = [t for t in requested if t not in chains]
+    if lost:
+        raise SnapshotError(f"no relationship leads from {root_table} to {lost}")
+    steps = [s for t in requested for s in chains[t]]
+    steps += [turned(r, t) for t in requested for r in relationships if {r.from_table, r.to_table} == {t, dictionary}]
+    return Asset("request", root_table, root_column, list(dict.fromkeys(steps)), strict=True)

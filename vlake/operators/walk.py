@@ -14,20 +14,12 @@ row ids stay distributed throughout.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class Relationship:
-    name: str
-    from_table: str
-    from_column: str
-    to_table: str
-    to_column: str
+from vlake.sources.state import Relationship
 
 
 def _is_array(df: DataFrame, col: str) -> bool:

@@ -11,8 +11,11 @@ from vlake.operators import filetree as ft
 from vlake.operators.checks import invalid_refs, refs_exploded
 from vlake.operators.live import Repository
 from vlake.operators.preview import page_with_position
+from vlake.operators.snapshot_store import SnapshotStore
 from vlake.plans.snapshots import DRS_HOST, blood_samples
+from vlake.session import stored
 from vlake.sources.landing import file_requests
+from vlake.sources.state import replace_tables
 from vlake.sources.tables import read_table
 
 
@@ -197,6 +200,45 @@ def rewrite_file_ids(entries: DataFrame, meta: DataFrame, mapping: DataFrame) ->
     return remap(entries), remap(meta)
 
 
+def remove_files(spark: SparkSession, root: str, ids: DataFrame) -> None:
+    """Take files out of the file tree, with directories left empty and the files' metadata, all at once."""
+    ids = stored(ids.select("file_id").distinct(), "removed-files")
+    entries, meta = _entries(spark, root), read_table(spark, root, "file_meta")
+    gone = ft.delete_files(entries, ids).select("file_id")
+    replace_tables(spark, root, {"dir_entry": entries.join(gone, "file_id", "left_anti"),
+                                 "file_meta": meta.join(ids, "file_id", "left_anti")})
+
+
+def delete_unused_files(spark: SparkSession, root: str, ids: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Delete those of the requested files that no snapshot uses.
+
+    Returns each requested file that exists, the number of snapshots that use it, and
+    whether it was deleted. Take no snapshots meanwhile.
+    """
+    files = _entries(spark, root).where("is_file_ref").join(ids, "file_id", "left_semi").select("file_id").distinct()
+    uses = store.files().groupBy("file_id").agg(F.count_distinct("snapshot_id").alias("n"))
+    report = stored(files.join(uses, "file_id", "left").select(
+        "file_id", F.coalesce("n", F.lit(0)).alias("snapshot_count"), F.col("n").isNull().alias("deleted")), "file-deletions")
+    remove_files(spark, root, report.where("deleted"))
+    return report
+
+
+def store_rollup(spark: SparkSession, root: str) -> None:
+    """Write every directory's computed size and checksums on its entry."""
+    entries = _entries(spark, root)
+    names = ["size", "checksum_md5", "checksum_crc32c"]
+    found = ft.directory_rollup(entries).select("file_id", *(F.col(c).alias(f"new_{c}") for c in names), F.lit(True).alias("found"))
+    replace_tables(spark, root, {"dir_entry": entries.join(found, "file_id", "left").select(
+        *(F.when(F.col("found"), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in names else c for c in entries.columns))})
+
+
+def store_predictable_ids(spark: SparkSession, root: str) -> None:
+    """Give files their name-based ids, in directory entries and metadata at once."""
+    mapping = stored(predictable_file_ids(spark, root), "file-ids")
+    entries, meta = rewrite_file_ids(_entries(spark, root), read_table(spark, root, "file_meta"), mapping)
+    replace_tables(spark, root, {"dir_entry": entries, "file_meta": meta})
+
+
 def delete_file_results(entries: DataFrame, ids: DataFrame) -> DataFrame:
     """Per requested id: whether a file entry existed to delete (unknown ids
     report false instead of failing)."""

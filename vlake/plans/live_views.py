@@ -6,14 +6,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vlake.operators import live as lv
 from vlake.operators.checks import duplicate_key_rows
 from vlake.operators.preview import preview
-from vlake.operators.schema import add_columns
+from vlake.operators.schema import record_schema, schema_rows, update_schema
 from vlake.operators.stats import numeric_stats, text_stats, array_stats
-from vlake.sources.tables import DATASET_TABLES, PRIMARY_KEYS, table_path
+from vlake.session import scratch_path
+from vlake.sources.state import Relationship, branch
+from vlake.sources.tables import DATASET_TABLES, PRIMARY_KEYS, read_table
 
 
 def live_view(spark: SparkSession, root: str) -> DataFrame:
@@ -121,25 +122,40 @@ YEAR_MIN, YEAR_MAX, YEAR_INTERVAL = 1900, 2020, 10
 def partition_assign(spark: SparkSession, root: str) -> DataFrame:
     """Integer-range partition bucket of every raw person row."""
     from vlake.functions.partitions import int_bucket
-    person = spark.read.parquet(table_path(root, "person"))
+    person = read_table(spark, root, "person")
     return person.select("row_id", "year_of_birth",
                          int_bucket("year_of_birth", YEAR_MIN, YEAR_MAX, YEAR_INTERVAL).alias("bucket"))
 
 
-# Columns added by the schema-change job.
-ADDED_COLUMNS = T.StructType([
-    T.StructField("consent_code", T.StringType()),
-    T.StructField("aliquot_ids", T.ArrayType(T.StringType())),
-    T.StructField("sample_id", T.StringType()),
-])
+# Columns added by the schema-change job; the last one exists already.
+ADDED_COLUMNS = {"consent_code": "string", "aliquot_ids": "array<string>", "sample_id": "string"}
 
 
 def schema_add_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Raw biosample rows read under the schema widened by two new columns."""
-    path = table_path(root, "biosample")
-    current = spark.read.parquet(path).schema
-    df = add_columns(spark, path, current, ADDED_COLUMNS)
-    return df.select("row_id", "sample_id", "consent_code", "aliquot_ids")
+    """Raw biosample rows of a branch whose recorded schema got new columns."""
+    target = scratch_path(spark, "schema-columns")
+    branch(spark, root, target, ["biosample"])
+    record_schema(spark, target, ["biosample"])
+    update_schema(spark, target, columns={"biosample": ADDED_COLUMNS})
+    return read_table(spark, target, "biosample").select("row_id", "sample_id", "consent_code", "aliquot_ids")
+
+
+# How the dataset tables are related, and an update that adds visits.
+RELATIONSHIPS = [Relationship("sample_parent", "biosample", "derived_from", "biosample", "sample_id"),
+                 Relationship("sample_persons", "biosample", "person_ids", "person", "person_id"),
+                 Relationship("person_conditions", "person", "person_id", "condition_occurrence", "person_id")]
+VISIT = {"visit_id": "bigint", "person_id": "bigint", "visit_date": "date", "visit_notes": "array<string>"}
+VISIT_RELATIONSHIPS = [Relationship("person_visits", "person", "person_id", "visit", "person_id"),
+                       Relationship("condition_visit", "condition_occurrence", "visit_id", "visit", "visit_id")]
+
+
+def schema_update(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded schema of a branch after visits were added: a table, a column and two relationships."""
+    target = scratch_path(spark, "schema-update")
+    branch(spark, root, target, DATASET_TABLES)
+    record_schema(spark, target, DATASET_TABLES, RELATIONSHIPS)
+    update_schema(spark, target, {"visit": VISIT}, {"condition_occurrence": {"visit_id": "bigint"}}, VISIT_RELATIONSHIPS)
+    return schema_rows(spark, target)
 
 
 def relationship_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +165,6 @@ def relationship_orphans(spark: SparkSession, root: str) -> DataFrame:
 
     One row per (relationship, row_id, value); walks from such rows stop there.
     """
-    from vlake.operators.walk import Relationship
     repo = lv.Repository(spark, root)
     rels = [Relationship("condition_person", "condition_occurrence", "person_id", "person", "person_id"),
             Relationship("sample_persons", "biosample", "person_ids", "person", "person_id"),

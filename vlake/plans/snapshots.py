@@ -16,8 +16,10 @@ from vlake.functions.ids import drs_uri, drs_uris
 from vlake.operators import cohort as ch
 from vlake.operators import snapshot as sn
 from vlake.operators.checks import refs_exploded
-from vlake.operators.live import Repository
-from vlake.operators.walk import Relationship
+from vlake.operators.live import Repository, committed_ids
+from vlake.operators.snapshot_store import SnapshotStore
+from vlake.session import scratch_path, stored
+from vlake.sources.state import Relationship
 from vlake.sources.tables import DATASET_TABLES
 
 SAMPLE_CENTRIC = sn.Asset(
@@ -252,27 +254,74 @@ def snapshot_table_preview(spark: SparkSession, root: str) -> DataFrame:
     return page.rows
 
 
-def create_snapshot(spark: SparkSession, root: str, members: DataFrame, target: str,
-                    snapshot_id: str) -> dict[str, int]:
-    """Store a snapshot: its ``(table_name, row_id)`` membership partitioned
-    by table, per-table row counts and the ``(file_id, snapshot_id)`` index
-    of files its sample rows reference. Returns the row counts.
+def create_snapshots(spark: SparkSession, root: str, members: DataFrame, store: SnapshotStore) -> None:
+    """Store snapshots (``snapshot_id, table_name, row_id``) with the files that their sample rows use."""
+    members = stored(members, "snapshot-members")
+    samples = members.where("table_name = 'biosample'").select("snapshot_id", "row_id")
+    rows = Repository(spark, root).table("biosample").join(samples, "row_id")
+    files = refs_exploded(rows, ["vcf_file_ref"], ["index_file_refs"], keep=["snapshot_id"]).withColumnRenamed("ref_id", "file_id")
+    store.create(members, files)
 
-    Everything goes to a fresh ``target`` folder; the membership is read
-    back from storage for the later steps, so they never re-run the walk.
-    """
-    stored = sn.store(members, f"{target}/row_ids")
-    counts = sn.row_counts(stored, DATASET_TABLES)
-    counts.write.mode("errorifexists").parquet(f"{target}/row_counts")
-    repo = Repository(spark, root)
-    rows = sn.table_view(repo.table("biosample"), stored, "biosample")
-    ids = refs_exploded(rows, ["vcf_file_ref"], ["index_file_refs"]).select(F.col("ref_id").alias("file_id"))
-    sn.record_snapshot_files(snapshot_id, ids, f"{target}/file_index")
-    return {r["table_name"]: r["row_count"] for r in spark.read.parquet(f"{target}/row_counts").collect()}
 
-
-def snapshot_view(spark: SparkSession, root: str, target: str, table: str, columns=None) -> DataFrame:
-    """A stored snapshot's view of one table (raw rows of its members; the
-    membership folder is partitioned by table, so one partition is read)."""
-    members = spark.read.parquet(f"{target}/row_ids")
+def snapshot_view(spark: SparkSession, root: str, store: SnapshotStore, snapshot_id: str, table: str, columns=None) -> DataFrame:
+    """A stored snapshot's view of one table: raw rows of its members, whatever was deleted since."""
+    members = store.rows().where(F.col("snapshot_id") == snapshot_id)
     return sn.table_view(Repository(spark, root).table(table), members, table, columns)
+
+
+# What an access request may name, and the dictionary that its rows refer to.
+REQUESTABLE = {"Condition": "condition_occurrence"}
+DICTIONARY = "concept"
+CLINICAL = [
+    Relationship("person_conditions", "person", "person_id", "condition_occurrence", "person_id"),
+    Relationship("condition_concept", "condition_occurrence", "condition_concept_id", "concept", "concept_id"),
+    Relationship("condition_type", "condition_occurrence", "condition_type_concept_id", "concept", "concept_id"),
+    Relationship("person_gender", "person", "gender_concept_id", "concept", "concept_id"),
+    Relationship("person_race", "person", "race_concept_id", "concept", "concept_id"),
+    Relationship("person_ethnicity", "person", "ethnicity_concept_id", "concept", "concept_id"),
+]
+
+
+def members_of_request(repo: Repository, cohort: list, names: list[str]) -> DataFrame:
+    """Rows that a request for the named tables gives for a cohort, dictionary rows by concept id."""
+    unknown = sorted(set(names) - set(REQUESTABLE))
+    if unknown:
+        raise sn.SnapshotError(f"unknown tables requested: {unknown}")
+    asset = sn.asset_for_request("person", "person_id", [REQUESTABLE[n] for n in names], DICTIONARY, CLINICAL)
+    roots = ch.cohort_members(repo.live("person"), repo.live("condition_occurrence"), repo.table("concept_ancestor"), cohort)
+    sn.require_rows(roots, "empty cohort")
+
+    def rows(table: str) -> DataFrame:
+        if table == DICTIONARY:
+            return repo.table(table).withColumn("row_id", F.col("concept_id").cast("string"))
+        return repo.live(table)
+    return sn.build(rows, asset, roots)
+
+
+# Cohort of the request whose tables follow from what is requested.
+RACE_COHORT = [ch.Cohort([ch.Group([ch.ListCriterion("race_concept_id", (7104,))])])]
+
+
+def snapshot_from_request_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows of a snapshot that gives a cohort's conditions and the dictionary rows they name."""
+    def run():
+        members = members_of_request(Repository(spark, root), RACE_COHORT, ["Condition"]).withColumn("snapshot_id", F.lit("request"))
+        store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
+        store.create(members, sn.empty_like(spark, "snapshot_id string, file_id string"))
+        return store.rows().select("table_name", F.col("row_id").alias("row_key"))
+    return _or_empty(spark, run, "table_name string, row_key string")
+
+
+# The instant of the snapshot that is read after later deletes.
+TAKEN_AT = "2022-01-01 00:00:00"
+
+
+def snapshot_view_after_delete(spark: SparkSession, root: str) -> DataFrame:
+    """A past snapshot's condition rows as they were taken, and which of them were deleted since."""
+    taken = Repository(spark, root, as_of=TAKEN_AT)
+    store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
+    create_snapshots(spark, root, taken.live_row_ids(["condition_occurrence"]).withColumn("snapshot_id", F.lit("taken")), store)
+    view = snapshot_view(spark, root, store, "taken", "condition_occurrence")
+    deleted = (taken.tombstone.where("table_name = 'condition_occurrence'").join(committed_ids(taken.txlog), "transaction_id", "left_semi")
+               .select("row_id", F.lit(True).alias("deleted_since")).distinct())
+    return view.drop("transaction_id").join(deleted, "row_id", "left").withColumn("deleted_since", F.coalesce("deleted_since", F.lit(False)))

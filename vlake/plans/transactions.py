@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +10,8 @@ from pyspark.sql import functions as F
 from vlake.operators import transactions as tx
 from vlake.operators.live import Repository, rolled_back_ids
 from vlake.operators.preview import page_with_position
+from vlake.session import scratch_path, stored
+from vlake.sources.state import append_tables, branch, has_table, replace_tables
 from vlake.sources.tables import DATASET_TABLES, PRIMARY_KEYS, read_table
 
 
@@ -57,27 +57,44 @@ def compact_table(spark: SparkSession, root: str) -> DataFrame:
     return tx.compaction_items(repo.txlog, {t: repo.table(t) for t in DATASET_TABLES}, repo.tombstone)
 
 
-def write_compacted(spark: SparkSession, root: str, target: str, snapshot_rows: DataFrame | None = None) -> str:
-    """Write compacted raw and tombstone tables as a new version folder.
+def compact(spark: SparkSession, root: str, snapshot_rows: DataFrame | None = None) -> None:
+    """Rewrite the dataset tables, their row metadata and the tombstones without what no reader can see.
 
-    Readers switch by reading the returned folder; the write goes to a fresh
-    folder first, so a failed run leaves the old version untouched.
+    Readers switch to all rewritten tables at once; other tables stay as they are. Rows of
+    snapshots (``table_name, row_id``) are kept.
     """
     repo = Repository(spark, root)
     raws = {t: repo.table(t) for t in DATASET_TABLES}
-    items = tx.compaction_items(repo.txlog, raws, repo.tombstone, snapshot_rows)
-    rows = items.where(F.col("kind") == "row")
-    tombs = items.where(F.col("kind") == "tombstone")
-    for t, df in raws.items():
+    items = stored(tx.compaction_items(repo.txlog, raws, repo.tombstone, snapshot_rows), "compaction-items")
+    rewrite_tables(spark, root, items.where("kind = 'row'"), items.where("kind = 'tombstone'"))
+
+
+def remove_rolled_back(spark: SparkSession, root: str) -> None:
+    """Physically remove the rows, row metadata and tombstones of rolled-back transactions."""
+    repo = Repository(spark, root)
+    gone = stored(tx.rollback_items(repo.txlog, {t: repo.table(t) for t in DATASET_TABLES}, repo.tombstone), "rollback-items")
+    keys = ["table_name", "row_id"]
+    rows = _union({t: repo.table(t).select("row_id") for t in DATASET_TABLES}).join(gone.where("kind = 'row'"), keys, "left_anti")
+    left = repo.tombstone.select(*keys, "transaction_id").distinct()
+    rewrite_tables(spark, root, rows, left.join(rolled_back_ids(repo.txlog), "transaction_id", "left_anti"))
+
+
+def _union(frames: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("table_name"), "*") for t, df in frames.items()])
+
+
+def rewrite_tables(spark: SparkSession, root: str, rows: DataFrame, tombstones: DataFrame) -> None:
+    """Keep only the given rows (``table_name, row_id``) and tombstones (also ``transaction_id``, which may be null)."""
+    repo, new = Repository(spark, root), {}
+    for t in DATASET_TABLES:
         keep = rows.where(F.col("table_name") == t).select("row_id")
-        df.join(keep, "row_id", "left_semi").write.mode("errorifexists").parquet(
-            os.path.join(target, f"{t}.parquet"))
-    repo.tombstone.dropDuplicates(["table_name", "row_id", "transaction_id"]).join(
-        tombs.select("table_name", "row_id", "transaction_id"),
-        ["table_name", "row_id", "transaction_id"], "left_semi").write.mode("errorifexists").parquet(
-        os.path.join(target, "tombstone.parquet"))
-    repo.txlog.write.mode("errorifexists").parquet(os.path.join(target, "txlog.parquet"))
-    return target
+        for name in (t, f"{t}_row_meta"):
+            if has_table(spark, root, name):
+                new[name] = repo.table(name).join(keep, "row_id", "left_semi")
+    kept, keys = tombstones.alias("kept"), ["table_name", "row_id", "transaction_id"]
+    same = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"kept.{k}")) for k in keys])
+    new["tombstone"] = repo.tombstone.dropDuplicates(keys).alias("t").join(kept, same, "left_semi")
+    replace_tables(spark, root, new)
 
 
 def journal_entries(txlog: DataFrame) -> DataFrame:
@@ -121,9 +138,33 @@ def journal_history(spark: SparkSession, root: str) -> DataFrame:
     return j.withColumn("position", F.row_number().over(w).cast("bigint"))
 
 
-def append_journal(path: str, entries: DataFrame) -> None:
-    """Append journal entries (see ``journal_entries`` for the columns)."""
-    entries.write.mode("append").parquet(path)
+def deletion_entries(tombstone: DataFrame) -> DataFrame:
+    """Journal entries of deletion jobs: one for each table that a transaction deleted rows of."""
+    jobs = tombstone.where("transaction_id is not null").groupBy("table_name", "transaction_id").agg(
+        F.max("deleted_at").alias("at"), F.max_by("deleted_by", "deleted_at").alias("by"), F.count_distinct("row_id").alias("n"))
+    mutation = F.to_json(F.struct(F.col("transaction_id").alias("TRANSACTION"), F.col("n").alias("ROWS_DELETED")))
+    return jobs.select(F.lit("table").alias("resource_type"), F.col("table_name").alias("resource_key"), F.lit("DELETE").alias("entry_type"),
+                       F.col("by").alias("user_email"), mutation.alias("mutation"), F.lit(None).cast("string").alias("note"), F.col("at").alias("entry_timestamp"))
+
+
+def read_journal(spark: SparkSession, root: str, resource_type: str, resource_key: str, offset: int, limit: int) -> DataFrame:
+    """One page of a resource's stored journal, newest first, without entries of rolled-back transactions."""
+    own = read_table(spark, root, "journal").where((F.col("resource_type") == resource_type) & (F.col("resource_key") == resource_key))
+    own = own.withColumn("transaction_id", F.get_json_object("mutation", "$.TRANSACTION"))
+    kept = own.join(rolled_back_ids(read_table(spark, root, "txlog")), "transaction_id", "left_anti")
+    return kept.orderBy(F.col("entry_timestamp").desc(), "transaction_id", "mutation").offset(offset).limit(limit)
+
+
+JOURNAL_OFFSET, JOURNAL_LIMIT = 5, 10
+
+
+def journal_page(spark: SparkSession, root: str) -> DataFrame:
+    """Deletion jobs 6 to 15 of the condition table, newest first, from a journal that is stored first."""
+    target = scratch_path(spark, "journal")
+    branch(spark, root, target, ["txlog"])
+    append_tables(spark, target, {"journal": deletion_entries(read_table(spark, root, "tombstone"))})
+    page = read_journal(spark, target, "table", "condition_occurrence", JOURNAL_OFFSET, JOURNAL_LIMIT)
+    return page.select("transaction_id", "entry_timestamp", F.get_json_object("mutation", "$.ROWS_DELETED").cast("bigint").alias("rows_deleted"))
 
 
 def commit_if_clean(spark: SparkSession, root: str, tx_id: str, user: str = "vlake") -> bool:

@@ -18,9 +18,27 @@ def read_jsonl(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
             .option("columnNameOfCorruptRecord", CORRUPT).option("dateFormat", "yyyy-MM-dd").json(paths))
 
 
-def read_records(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
-    """Rows given inline in a request, typed by the table's schema."""
-    return spark.createDataFrame(rows, schema)
+# How control files in CSV are written and read: values may hold quotes, separators, spaces at
+# their ends and line breaks; an empty field is null.
+CSV_FORMAT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+RECORDS_PER_FILE = 1_000_000  # one task reads a file, since only a parser that begins at its start knows where records end
+
+
+def write_csv_records(df: DataFrame, folder: str) -> None:
+    """Write rows without nested values as CSV control files of bounded length."""
+    df.write.options(**CSV_FORMAT).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(folder)
+
+
+def read_csv_records(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+    """Records of CSV control files whose header names the columns of ``schema``; quoted values may span lines.
+
+    Records that do not fit keep their text in ``_corrupt_record``; a wrong header fails.
+    """
+    with_corrupt = T.StructType([T.StructField(f.name, f.dataType) for f in schema] + [T.StructField(CORRUPT, T.StringType())])
+    return (spark.read.schema(with_corrupt).options(**CSV_FORMAT).option("multiLine", "true").option("enforceSchema", "false")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(paths))
 
 
 def read_row_ids(spark: SparkSession, glob: str) -> DataFrame:

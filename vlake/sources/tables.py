@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vlake.sources.state import read_current
+
 # Dataset tables kept append-only with row ids, and their primary keys.
 DATASET_TABLES = ("person", "condition_occurrence", "biosample")
 PRIMARY_KEYS = {
@@ -24,4 +26,4 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(root, name))
+    return read_current(spark, root, name)
