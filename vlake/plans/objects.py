@@ -10,7 +10,7 @@ from vlake.functions.ids import uuid3_from_md5
 from vlake.functions.paths import full_path
 from vlake.operators import ingest as ig
 from vlake.plans.ingest import BIOSAMPLE_COLUMNS, with_empty_arrays, file_ids
-from vlake.plans.loads import substitute_file_refs, validate_file_requests
+from vlake.plans.loads import LINE, resolved_rows, validate_file_requests
 from vlake.sources.landing import BIOSAMPLE, file_requests, parse_lines
 from vlake.sources.tables import read_table
 
@@ -61,28 +61,22 @@ def bulk_file_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_combined_files(spark: SparkSession, root: str) -> DataFrame:
-    """Biosample rows of combined-ingest requests after their file requests
-    are replaced by loaded file ids.
+    """Biosample rows appended by requests that hold file requests, with the ids of the loaded files.
 
-    A row with any unloaded file is dropped whole (and counted as a failed-file
-    row); the rest follow the JSON append rules: a request with a bad line or
-    a reference naming no known file adds nothing.
+    A row with a file that did not load is left out; its request still counts. A malformed
+    line, a value that does not fit, a missing required value or an unknown file id rejects
+    the whole request.
     """
-    subst = substitute_file_refs(spark, root)
-    lines = read_table(spark, root, "landing").where(
-        (F.col("strategy") == "append") & (F.col("target_table") == "biosample") & (F.col("format") == "json"))
-    lines = lines.dropDuplicates(["request_id", "file_name", "line_no", "line"])
-    keys = ["request_id", "file_name", "line_no"]
-    parsed = parse_lines(lines.join(subst.select(*keys), keys, "left_semi"), BIOSAMPLE)
-    parsed = parsed.drop("vcf_file_ref", "index_file_refs").join(subst, keys)
-    bad = (~F.col("_object") | F.col("sample_id").isNull() | F.col("date_collected").isNull())
+    rows = resolved_rows(spark, root)
+    lines = read_table(spark, root, "landing").where("strategy = 'append' and target_table = 'biosample' and format = 'json'").dropDuplicates(LINE)
+    parsed = parse_lines(lines.join(rows.where("has_requests"), "request_id", "left_semi"), BIOSAMPLE)
+    bad = ~F.col("_object") | F.col("_misfit") | F.col("sample_id").isNull() | F.col("date_collected").isNull()
     failing = ig.failing_requests(parsed, bad)
+    filled = parsed.drop("vcf_file_ref", "index_file_refs").join(rows.where("loaded").select(*LINE, "vcf_file_ref", "index_file_refs"), LINE)
     known = file_ids(spark, root).unionByName(
-        read_table(spark, root, "load_history").where(F.col("state") == "succeeded")
-        .where(F.col("file_id").isNotNull()).select("file_id")).distinct()
-    unknown = ig.unknown_refs(parsed, known, ["vcf_file_ref"], ["index_file_refs"])
-    rows = with_empty_arrays(ig.drop_requests(parsed, failing, unknown))
-    return rows.select("request_id", *BIOSAMPLE_COLUMNS)
+        read_table(spark, root, "load_history").where("state = 'succeeded' and file_id is not null").select("file_id")).distinct()
+    unknown = ig.unknown_refs(filled, known, ["vcf_file_ref"], ["index_file_refs"])
+    return with_empty_arrays(ig.drop_requests(filled, failing, unknown)).select("request_id", *BIOSAMPLE_COLUMNS)
 
 
 def object_descriptor_merge(spark: SparkSession, root: str) -> DataFrame:
