@@ -133,6 +133,14 @@ def test_pieces_equal_the_library(docs):
         assert row["exact"] == (row["text"] is not None) or not row["pieces"]
 
 
+def test_pieces_of_odd_spacing(spark):
+    texts = [" a", "a ", "  a  b   c ", "   ", " ", "▁a b▁ c", "a▁▁", "▁", "\n a\t b", "é 🙂 x", "a" * 3000 + " a"]
+    library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
+    for row in pieces.encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), piece_model()).collect():
+        assert row["pieces"] == library.encode(row["text"]), row["text"]
+        assert row["exact"] == ("▁" not in row["text"])
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT\n * License.", "GNU Lesser General Public License v2.1", None, "", "mit license mit license",
              "SPDX-License-Identifier: Apache-2.0", "Released under MIT.", "Available under BSD 3-Clause"]
@@ -178,7 +186,7 @@ def test_classifiers_on_held_out_rows(spark):
     model = languages.train(docs.where("doc_id % 3 <> 1").select("text", "lang"))
     found = languages.identify(docs.where("doc_id % 3 = 1"), model)
     assert found.where("lang = lang_pred").count() > 0.98 * found.count()
-    odd = spark.createDataFrame([(None,), ("",), ("123 !?",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("123 !? ½²ⅷ",)], "text string")
     assert {r["lang_pred"] for r in languages.identify(odd, model).collect()} == {"und"}
     labelled = docs.join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").where("lang = 'en'")
     model = toxicity.train(labelled.where("doc_id % 4 <> 0").select("text", "toxic"))

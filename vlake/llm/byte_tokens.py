@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from vlake.llm.text_arrays import CHUNK_BYTES, alphabet, chunks, mix, powers
+from vlake.llm.piece_store import PieceEncoder, gather
+from vlake.llm.text_arrays import CHUNK_BYTES, chunks
 
 AT_ONCE = 1 << 18  # tokens decoded at once
-KEPT_PIECES = 500_000  # encoded pieces that a Python process remembers
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
-VALUES = alphabet(b"", lower=False)
 
 
 def byte_letters() -> list[str]:
@@ -64,32 +63,6 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def gather(flat: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The runs ``flat[first:first + size]``, one after the other."""
-    end = np.cumsum(size)
-    return flat[np.repeat(first - (end - size), size) + np.arange(end[-1] if len(end) else 0)]
-
-
-class Store:
-    """Runs of values by 64-bit key, kept as flat arrays that are searched by halves."""
-
-    def __init__(self):
-        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.int32)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each key, and whether it is there."""
-        at = np.searchsorted(self.keys, keys)
-        at[at == len(self.keys)] = 0
-        return at, self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
-
-    def add(self, keys: np.ndarray, size: np.ndarray, flat: np.ndarray) -> None:
-        first = np.cumsum(size) - size + len(self.flat)
-        keys, first, size = (np.concatenate(x) for x in ((self.keys, keys), (self.first, first), (self.size, size)))
-        order = np.argsort(keys)
-        self.keys, self.first, self.size, self.flat = keys[order], first[order], size[order], np.concatenate([self.flat, flat])
-
-
 class Decoder:
     """The bytes of each token."""
 
@@ -106,60 +79,21 @@ class Decoder:
         return np.concatenate(parts)
 
 
-class Encoder:
+class Encoder(PieceEncoder):
     """Encodes runs of UTF-8 bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.tokenizer = build_tokenizer(ranks)
-        self.known, self.recent = Store(), Store()
-
-    def tidy(self) -> None:
-        """New pieces gather in a small store that joins the large one now and then; a full one starts anew."""
-        recent = self.recent
-        if len(recent.keys) * 8 > len(self.known.keys):
-            if len(self.known.keys) > KEPT_PIECES:
-                self.known = Store()
-            self.known.add(recent.keys, recent.size, gather(recent.flat, recent.first, recent.size))
-            self.recent = Store()
-
-    def learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> None:
-        """Encode pieces not met before."""
-        raw, found = data.tobytes(), []
-        for some in batched(zip(start, end), 10_000):
-            found += [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in some], add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self.recent.add(keys, size, np.fromiter(chain.from_iterable(found), np.int32, int(size.sum())))
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for some in batched(pieces, 10_000) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after the other, and the number of ids of each row."""
-        if not len(data):
-            return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
-        self.tidy()
         begins = np.zeros(len(data), bool)
         begins[1:] = SPACES[data[1:]] & VISIBLE[data[:-1]]
-        begins[offsets[:-1][np.diff(offsets) > 0]] = True
-        start = np.flatnonzero(begins)
-        end = np.append(start[1:], len(data))
-        keys = mix(np.add.reduceat(VALUES[data] * powers(len(data)), start) * powers(len(data), True)[start])
-        distinct, where, which = np.unique(keys, return_index=True, return_inverse=True)
-        new = ~(self.known.find(distinct)[1] | self.recent.find(distinct)[1])
-        if new.any():
-            self.learn(data, start[where[new]], end[where[new]], distinct[new])
-        return self.joined(distinct, which, start, offsets)
-
-    def joined(self, distinct: np.ndarray, which: np.ndarray, start: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces put together row by row."""
-        first, size = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-        flats, base = [], 0
-        for store in (self.known, self.recent):
-            at, there = store.find(distinct)
-            at = at[there]
-            size[there] = store.size[at]
-            first[there] = np.cumsum(store.size[at]) - store.size[at] + base
-            flats.append(gather(store.flat, store.first[at], store.size[at]))
-            base += len(flats[-1])
-        total = np.append(0, np.cumsum(size[which]))
-        return gather(np.concatenate(flats), first[which], size[which]), np.diff(total[np.searchsorted(start, offsets)])
+        return self.encode_at(data, offsets, begins)
 
 
 @lru_cache(maxsize=2)

@@ -12,6 +12,7 @@ no labelled text every text is ``und``; ties go to the language first in order.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,9 @@ from vlake.llm.text_arrays import chunks, mix
 
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
-NO_LETTER = re.compile(r"[\W\d_]+")
+# Signs such as one half or a raised two are numbers, though they count as word characters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+NO_LETTER = re.compile(rf"[\W\d_{NUMBERS}]+")
 MAX_ROWS = 20_000  # labelled texts used for training, about
 
 

@@ -14,9 +14,7 @@ where a text contains it, comes back as a space.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +22,18 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
+from vlake.llm.piece_store import PieceEncoder, gather
 from vlake.llm.text_arrays import chunks
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 500_000  # encoded words that a task remembers
+MARK = SPACE.encode()
 
 
-class Pieces:
+class Pieces(PieceEncoder):
     """The vocabulary of a model and the encoding of marked words."""
 
     def __init__(self, model: bytes):
+        super().__init__()
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         n = sp.get_piece_size()
         self.piece = [sp.id_to_piece(i) for i in range(n)]
@@ -47,7 +46,9 @@ class Pieces:
         self.raw = [p.replace(SPACE, " ").encode() for p in self.piece]
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.raw_size = np.array([len(r) for r in self.raw])
+        self.raw_first = np.cumsum(self.raw_size) - self.raw_size
+        self.raw_bytes = np.frombuffer(b"".join(self.raw), np.uint8)
         self.fits = lru_cache(maxsize=1 << 20)(self._fits)
 
     def merged(self, text: str) -> list[str]:
@@ -64,12 +65,10 @@ class Pieces:
         """Whether merging leaves these two pieces side by side; without ``left``, whether it makes ``right``."""
         return self.merged(left + right) == ([left, right] if left else [right])
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words in sorted order; ``ends[i]`` is where the last piece of the first ``i`` letters begins."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        before, ends, score, fits = "", [0], self.score, self.fits
-        for word in sorted(words - self.known.keys()):
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Encode marked words in sorted order; ``ends[i]`` is where the last piece of the first ``i`` letters begins."""
+        out, before, ends, score, fits = {}, "", [0], self.score, self.fits
+        for word in sorted(set(words)):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -86,17 +85,30 @@ class Pieces:
             while i:
                 found.append(word[ends[i]:i])
                 i = ends[i]
-            self.known[word] = tuple(x for p in reversed(found) for x in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()]))
+            out[word] = [x for p in reversed(found) for x in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
+        return [out[w] for w in words]
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        self.learn(set().union(*words))
-        known = self.known
-        return [list(chain.from_iterable([known[w] for w in own])) for own in words]
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return self.encode_words([p.replace(" ", SPACE) for p in pieces])
 
-    def decode(self, ids) -> str:
-        raw = self.raw
-        return b"".join([raw[i] for i in ids])[1:].decode()
+    def encode_firsts(self, pieces: list[str]) -> list[list[int]]:
+        """A text begins with one more space than it has."""
+        return self.encode_words([SPACE + p.replace(" ", SPACE) for p in pieces])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rows one after the other, and the number of ids of each row. Words begin with the spaces before them."""
+        space = data == 0x20
+        if len(data) > 2:  # the mark itself counts as a space
+            mark = (data[:-2] == MARK[0]) & (data[1:-1] == MARK[1]) & (data[2:] == MARK[2])
+            for i in range(3):
+                space[i:len(data) - 2 + i] |= mark
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        return self.encode_at(data, offsets, begins, firsts_differ=True)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ids stand for, with the space that begins each text."""
+        return gather(self.raw_bytes, self.raw_first[ids], self.raw_size[ids])
 
 
 @lru_cache(maxsize=1)
@@ -114,11 +126,11 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
     def run(batches):
         own = pieces_of(shared.value)
         for part, data, offsets in chunks(batches, text):
-            raw = data.tobytes()
-            texts = [raw[a:b].decode() for a, b in zip(offsets, offsets[1:])]
-            ids = own.encode_all(texts)
-            exact = [own.decode(i) == t for i, t in zip(ids, texts)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(exact)],
-                                             [*part.schema.names, "pieces", "exact"])
+            ids, counts = own.encode(data, offsets)
+            ends = np.append(0, np.cumsum(counts))
+            decoded, at = own.decode(ids), np.append(0, np.cumsum(own.raw_size[ids]))[ends]
+            exact = [np.array_equal(decoded[a + 1:b], data[c:d]) for a, b, c, d in zip(at, at[1:], offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
+                                              pa.array(exact)], [*part.schema.names, "pieces", "exact"])
 
     return docs.select(*rest).mapInArrow(run, schema)

@@ -24,24 +24,43 @@ import struct
 import uuid
 import zipfile
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vlake.llm.sketch import repeated_keys
+
 DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
 READ_BYTES = 4 << 20  # neighbouring records are fetched together up to this size
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
 def with_originals(pages: DataFrame, least: int = 1000) -> DataFrame:
-    """Add ``refers_to`` to ``page_id``, ``url``, ``html``: the page that keeps the same content, if another does."""
+    """Add ``refers_to`` to ``page_id``, ``url``, ``html``: the page that keeps the same content, if another does.
+
+    A sketch of all contents tells which may occur twice; only those pages are shuffled.
+    """
+    spark, digest = pages.sparkSession, F.sha1(F.col("html").cast("binary"))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digest = F.sha1(F.col("html").cast("binary"))
-    kept = (pages.where(F.octet_length("html") >= least).select("page_id", digest.alias("digest")).groupBy("digest")
-            .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").select("digest", "kept"))
-    return (pages.withColumn("digest", digest).join(kept, "digest", "left")
-            .select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")).alias("refers_to")))
+    large = pages.where(F.octet_length("html") >= least)
+    key = F.conv(F.left(digest, F.lit(15)), 16, 10).cast("long")
+    cells = 1 << min(28, max(20, (8 * pages.count()).bit_length()))  # two bits each, 64 MB at most
+    sketch = spark.sparkContext.broadcast(repeated_keys(
+        large.select(key.alias("key")), lambda batches: (b.column("key").to_numpy().view(np.uint64) for b in batches), cells=cells))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(keys: pd.Series) -> pd.Series:
+        return pd.Series(sketch.value.may_repeat(keys.to_numpy().view(np.uint64)))
+
+    marked = pages.withColumn("several", (F.octet_length("html") >= least) & may_repeat(key))
+    several = marked.where("several").drop("several").withColumn("digest", digest)
+    kept = several.groupBy("digest").agg(F.max("page_id").alias("kept"))
+    referring = several.join(kept, "digest").select(
+        "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")).alias("refers_to"))
+    return marked.where("not several").select("page_id", "url", "html", F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to")).unionByName(referring)
 
 
 def _record(page_id, url, payload: bytes, refers_to, date: str) -> bytes:
