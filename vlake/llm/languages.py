@@ -12,7 +12,6 @@ no labelled text every text is ``und``; ties go to the language first in order.
 from __future__ import annotations
 
 import re
-import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +23,7 @@ from vlake.llm.text_arrays import chunks, mix
 
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
-# Signs such as one half or a raised two are numbers, though they count as word characters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-NO_LETTER = re.compile(rf"[\W\d_{NUMBERS}]+")
+NO_LETTER = re.compile(r"[\W\d_]+")
 MAX_ROWS = 20_000  # labelled texts used for training, about
 
 
@@ -41,6 +38,7 @@ def _ngrams(batches):
     for part, data, offsets in chunks(batches, "text", 1 << 19):
         raw = data.tobytes()
         texts = [NO_LETTER.sub(" ", raw[a:b].decode()).strip().lower() for a, b in zip(offsets, offsets[1:])]
+        texts = [t if any(map(str.isalpha, t)) else "" for t in texts]  # signs such as one half are word characters, but no letters
         codes = np.frombuffer("".join(f" {t} " if t else "" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         row = np.repeat(np.arange(len(texts)), [len(t) + 2 if t else 0 for t in texts])
         buckets, rows = [], []
