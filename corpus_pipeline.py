@@ -2,12 +2,13 @@
 
 Every stage reads what the one before kept, as a table in the shared folder, so a lost
 executor never costs more than the stage at work. All stages but the last return the
-columns of ``documents``.
+columns of ``documents``. Further columns are carried along under any name, also one
+that an operator gives to its own results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vlake.llm import credentials, decontaminate, jaccard, languages, pieces
@@ -16,6 +17,17 @@ from vlake.session import stored
 from vlake.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``text`` and, as the struct ``others``, all other columns, whose names then meet none that an operator adds."""
+    return docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others"))
+
+
+def _together(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, those in ``changed`` with new values."""
+    own = lambda c: F.col("text") if c == "text" else F.col(f"others.`{c}`")
+    return found.select(*(changed.get(c, own(c)).alias(c) for c in docs.columns))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, and fill in missing languages.
 
@@ -24,8 +36,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = languages.train(docs.select("text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, model).where("lang_pred <> 'und' and score >= 0.5")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = languages.identify(_apart(docs), model).where("lang_pred <> 'und' and score >= 0.5")
+    return _together(found, docs, lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,28 +45,31 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a number of their own, so ids may be null or repeated; a null id counts as the smallest.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = stored(_apart(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     groups = jaccard.link_documents(rows.select(F.col("row").alias("doc"), "text"), size=5, percent=80)
-    members = groups.select(F.col("doc").alias("row"), "component").join(rows.select("row", "doc_id"), "row")
+    members = stored(groups.select(F.col("doc").alias("row"), "component")
+                     .join(rows.select("row", "others.doc_id"), "row"), "grouped-documents")
     first = members.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    return rows.join(members.select("row").join(first, "row", "left_anti"), "row", "left_anti").select(docs.columns)
+    copies = stored(members.select("row").join(first, "row", "left_anti"), "copies")  # of known size, so a short list is broadcast
+    return _together(rows.join(copies, "row", "left_anti"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return decontaminate.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    rows = _apart(docs).withColumn("doc_id", F.col("others.doc_id"))
+    return _together(decontaminate.without_contaminated(rows, read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
     samples = credentials.random_samples(spark).unionByName(credentials.identifier_samples(docs))
-    found = credentials.find_secrets(docs, credentials.fit_ratios(samples))
-    return (found.withColumn("text", credentials.redacted(F.col("text"), F.col("secret_spans")))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    found = credentials.find_secrets(_apart(docs), credentials.fit_ratios(samples))
+    found = found.withColumn("text", credentials.redacted(F.col("text"), F.col("secret_spans")))
+    return _together(found, docs, n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
+    """Add the SentencePiece ids of each text as ``pieces``, in place of a column of that name."""
     return pieces.encode_texts(docs, piece_model()).drop("exact")
 
 

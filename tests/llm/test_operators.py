@@ -92,6 +92,23 @@ def test_jaccard_short_texts_keep_word_order(spark):
         assert found == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4, 5: 5}
 
 
+def test_jaccard_links_beside_a_large_group(spark):
+    """Near copies of one text, some of which link only with each other, and sets of very few n-grams."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            words[rng.randrange(60)] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    rows = list(enumerate([*texts, "a b c", "a b c d", "a b c d e", "b c d", "a b c d"]))
+    df = spark.createDataFrame(rows, "doc long, text string").repartition(4)
+    for size, percent in [(3, 90), (5, 80), (1, 60), (2, 50)]:
+        found = {r["doc"]: r["component"] for r in jaccard.link_documents(df, size, percent).collect()}
+        assert found == plain.components(rows, size, percent), (size, percent)
+
+
 def test_near_copies_are_dropped_by_row(spark):
     first, second, third, fourth = (" ".join(WORDS[i:i + 8]) for i in (0, 4, 8, 12))
     rows = [(None, first), (None, first), (None, second), (5, third), (5, third), (7, third), (7, fourth), (9, None)]
@@ -100,6 +117,18 @@ def test_near_copies_are_dropped_by_row(spark):
     assert sorted(kept, key=str) == sorted([(None, first), (None, second), (5, third), (7, fourth), (9, None)], key=str)
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark, small_root):
+    docs = spark.read.parquet(f"{small_root}/documents.parquet")
+    names = ["score", "row", "hit_id", "others", "secret_spans", "lang_pred", "component"]
+    more = docs.select("*", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        plain_rows, rows = stage(spark, docs, small_root), stage(spark, more, small_root)
+        assert rows.columns == more.columns and rows.schema["n_chars"].dataType == docs.schema["n_chars"].dataType, name
+        assert sorted(rows.select(docs.columns).collect()) == sorted(plain_rows.collect()), name
+        assert rows.where(" and ".join(f"{n} = '{n} ' || doc_id" for n in names)).count() == rows.count() > 0, name
+        assert stage(spark, more.limit(0), small_root).count() == 0, name
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (40, 60), (7, 7), (50, 40)]
     found = dict(components.connected(spark.createDataFrame(links, "a long, b long")).collect())

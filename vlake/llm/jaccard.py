@@ -5,14 +5,15 @@ A document's set holds the hashes of its distinct n-grams. Two documents link wh
 only one of each class takes part in the join:
 
 1. N-grams are ordered rare first by counts over all documents. Sets that link share
-   one of the first ``|A| - ceil(percent * |A| / 100) + 1`` n-grams of this order.
+   ``SHARED`` of the first ``|A| - ceil(percent * |A| / 100) + SHARED`` n-grams of this
+   order. A sketch tells which of these only one document has; they are left out.
 2. Classes that share such an n-gram are paired with one of them, chosen by hash; each
    class keeps the ``LEADERS`` it shares most n-grams with. Pairs that differ too much in
    size, in where the shared n-gram stands (positional filter) or in how their n-grams
    fall into hash ranges (suffix filters) cannot link; the rest is verified once per pair.
 3. Where classes of an n-gram are still in different groups, those outside its largest
-   group are paired with all others and verified too. A group of near copies is
-   therefore linked through a few members and never written out as pairs, and no link
+   group are paired with all others that share ``SHARED`` n-grams with them, and verified
+   too. A group of near copies is therefore linked through a few members and never written out as pairs, and no link
    between different groups is missed.
 
 Defined results: null and empty texts have empty sets and link with nothing; a null
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vlake.llm.components import connected
+from vlake.llm.sketch import repeated_keys
 from vlake.llm.text_arrays import WHITESPACE, alphabet, chunks, find_words, mix, powers, windows
 from vlake.session import stored
 
@@ -34,7 +36,15 @@ LETTERS = alphabet(WHITESPACE, lower=True)
 BINS = 64
 PARITY_BITS = 128
 LEADERS = 8  # classes that each class is compared with first, and ways to choose them
-COUNT_CELLS = 1 << 20
+SHARED = 2  # rare n-grams that sets must have in common to be compared
+COUNT_CELLS = 1 << 16, 1 << 23  # least and most cells of the table of frequencies: 16 MB
+SKETCH_CELLS = 1 << 20, 1 << 28  # least and most cells in each row of the sketch: 32 MB
+COUNT_KEYS = 1 << 21  # n-grams counted at once
+
+
+def _cells(keys: int, bounds: tuple[int, int]) -> int:
+    """A power of two of at least ``keys`` cells, within ``bounds``."""
+    return min(max(1 << max(0, int(keys) - 1).bit_length(), bounds[0]), bounds[1])
 
 
 def _sets(batches, size):
@@ -78,37 +88,55 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(run, "doc long, n long, a long, b long, spread binary")
 
 
-def ngram_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many n-grams of all documents fall into each of ``COUNT_CELLS`` hash cells."""
-    cells_per_row = 1 << 12
+def _cell(keys, cells):
+    return (keys >> np.uint64(65 - cells.bit_length())).astype(np.uint32)
+
+
+def ngram_counts(docs: DataFrame, size: int, cells: int) -> np.ndarray:
+    """How many n-grams of all documents fall into each of ``cells`` hash cells.
+
+    A partition reports at most 255 for a cell, and the table stops at 65535.
+    """
+    width = 1 << 12
 
     def count(batches):
-        counts = np.zeros(COUNT_CELLS, np.int64)
+        counts, waiting = np.zeros(cells, np.uint8), []
+
+        def add():
+            own, n = np.unique(np.concatenate(waiting), return_counts=True)
+            counts[own] = np.minimum(counts[own] + n, 255)
+            waiting.clear()
+
         for _, keys, _ in _sets(batches, size):
-            counts += np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=COUNT_CELLS)
-        rows = counts.reshape(-1, cells_per_row)
+            waiting.append(_cell(keys, cells))
+            if sum(map(len, waiting)) >= COUNT_KEYS:
+                add()
+        if waiting:
+            add()
+        rows = counts.reshape(-1, width)
         full = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(
-            [r.astype(np.uint32).tobytes() for r in rows[full]], pa.binary())], ["part", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([r.tobytes() for r in rows[full]], pa.binary())],
+                                         ["part", "counts"])
 
-    def add(batches):
+    def merge(batches):
         now, total = None, None
-        result = lambda: pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+        result = lambda: pa.RecordBatch.from_arrays(
+            [pa.array([now], pa.int32()), pa.array([np.minimum(total, 65535).astype(np.uint16).tobytes()], pa.binary())], ["part", "counts"])
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
                 if part != now:
                     if now is not None:
                         yield result()
-                    now, total = part, np.zeros(cells_per_row, np.int64)
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
+                    now, total = part, np.zeros(width, np.int64)
+                total += np.frombuffer(counts.as_buffer(), np.uint8)
         if now is not None:
             yield result()
 
     schema = "part int, counts binary"
-    out = np.zeros((COUNT_CELLS // cells_per_row, cells_per_row), np.int64)
-    merged = docs.select("text").mapInArrow(count, schema).repartition("part").sortWithinPartitions("part").mapInArrow(add, schema)
-    for r in merged.toLocalIterator():  # 8 MB in all
-        out[r["part"]] = np.frombuffer(r["counts"], np.int64)
+    out = np.zeros((cells // width, width), np.uint16)
+    merged = docs.select("text").mapInArrow(count, schema).repartition("part").sortWithinPartitions("part").mapInArrow(merge, schema)
+    for r in merged.toLocalIterator():  # two bytes a cell in all
+        out[r["part"]] = np.frombuffer(r["counts"], np.uint16)
     return out.ravel()
 
 
@@ -123,24 +151,40 @@ def _parity(keys, row, rows):
     return np.packbits(odd, axis=1).view(np.int64)
 
 
-def prefixes(classes: DataFrame, size: int, percent: int, counts) -> DataFrame:
-    """The rare n-grams of each class: ``ngram``, ``doc``, ``n``, place ``pos`` in the order and parity bits."""
+def _rare_ngrams(batches, size, percent, counts):
+    """Per chunk: its rows, all n-grams, where each row's begin, and the rare ones with their row and place."""
+    for part, keys, edges in _sets(batches, size):
+        n = np.diff(edges)
+        row = np.repeat(np.arange(len(n)), n)
+        ranked = np.lexsort((keys, counts[_cell(keys, len(counts))], row))
+        pos = np.arange(len(keys)) - edges[:-1][row]
+        take = pos < (n - -(-n * percent // 100) + SHARED)[row]
+        yield part, keys, edges, keys[ranked][take], row[take], pos[take]
+
+
+def prefixes(docs: DataFrame, size: int, percent: int, counts, keys: int) -> DataFrame:
+    """The rare n-grams of each document that others may have: ``ngram``, ``doc``, ``n``, place ``pos`` in the order and parity bits.
+
+    ``keys`` is about how many rare n-grams there are.
+    """
+    def rare(batches):
+        for _, _, _, found, _, _ in _rare_ngrams(batches, size, percent, counts.value):
+            yield found
+
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs.select("text"), rare, _cells(2 * keys, SKETCH_CELLS)))
+
     def run(batches):
-        order = counts.value
-        for part, keys, edges in _sets(batches, size):
+        for part, keys, edges, found, row, pos in _rare_ngrams(batches, size, percent, counts.value):
             n = np.diff(edges)
-            row = np.repeat(np.arange(len(n)), n)
-            ranked = np.lexsort((keys, order[(keys >> np.uint64(44)).astype(np.int64)], row))
-            pos = np.arange(len(keys)) - edges[:-1][row]
-            odd = _parity(keys, row, len(n))
-            take = pos < (n - -(-n * percent // 100) + 1)[row]
+            odd = _parity(keys, np.repeat(np.arange(len(n)), n), len(n))
+            maybe = repeated.value.may_repeat(found)
+            found, row, pos = found[maybe], row[maybe], pos[maybe]
             doc = part.column("doc").to_numpy(zero_copy_only=False)
-            row = row[take]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[ranked][take].view(np.int64)), pa.array(doc[row]), pa.array(n[row], pa.int32()),
-                 pa.array(pos[take], pa.int32()), pa.array(odd[row, 0]), pa.array(odd[row, 1])], ["ngram", *ENTRY])
+                [pa.array(found.view(np.int64)), pa.array(doc[row]), pa.array(n[row], pa.int32()),
+                 pa.array(pos, pa.int32()), pa.array(odd[row, 0]), pa.array(odd[row, 1])], ["ngram", *ENTRY])
 
-    return classes.select("doc", "text").mapInArrow(run, "ngram long, doc long, n int, pos int, odd1 long, odd2 long")
+    return docs.select("doc", "text").mapInArrow(run, "ngram long, doc long, n int, pos int, odd1 long, odd2 long")
 
 
 ENTRY = ["doc", "n", "pos", "odd1", "odd2"]  # what the index tells of a class
@@ -165,6 +209,13 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("a_doc", "b_doc").alias("a"), F.greatest("a_doc", "b_doc").alias("b")).distinct()
 
 
+def _sharing(found: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share ``SHARED`` rare n-grams, or as many as a link of small sets needs."""
+    pair = F.least("a_doc", "b_doc").alias("a"), F.greatest("a_doc", "b_doc").alias("b")
+    counted = found.groupBy(*pair).agg(F.count("*").alias("shared"), F.min(F.greatest("a_n", "b_n")).alias("n"))
+    return counted.where((F.col("shared") >= SHARED) | (100 * F.col("shared") >= percent * F.col("n"))).select("a", "b")
+
+
 def _closest(found: DataFrame) -> DataFrame:
     """For each ``b_doc`` the ``LEADERS`` of its ``a_doc`` that come up most often."""
     order = F.struct(-F.col("count"), F.xxhash64("a_doc"), "a_doc")
@@ -188,7 +239,7 @@ def _spread_alike(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame
     return both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "left", "right").mapInArrow(run, "a long, b long").distinct()
 
 
-def verified(pairs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets link. Each document's set is built once and sent to its pairs."""
     def build(batches):
         for part, keys, edges in _sets(batches, size):
@@ -206,8 +257,8 @@ def verified(pairs: DataFrame, classes: DataFrame, size: int, percent: int) -> D
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = stored(classes.select("doc", "text").join(needed, "doc", "left_semi").mapInArrow(build, "doc long, grams binary"), "ngram-sets")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "paired-documents")  # of known size, so a short list is broadcast
+    sets = stored(docs.select("doc", "text").join(needed, "doc", "left_semi").mapInArrow(build, "doc long, grams binary"), "ngram-sets")
     both = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("right")), "b")
             .join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("left")), "a"))
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
@@ -221,9 +272,10 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     spark = docs.sparkSession
     sizes = stored(describe(docs, size), "ngram-classes")
     firsts = stored(sizes.where("n > 0").groupBy("a", "b").agg(F.min("doc").alias("first")), "ngram-firsts")
-    classes = docs.join(firsts.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi")
-    counts = spark.sparkContext.broadcast(ngram_counts(docs, size))
-    index = stored(prefixes(classes, size, percent, counts), "ngram-index")
+    every, rare = sizes.agg(F.sum("n"), F.sum(F.col("n") - F.ceil(F.col("n") * percent / 100) + SHARED)).first()
+    counts = spark.sparkContext.broadcast(ngram_counts(docs, size, _cells(every or 0, COUNT_CELLS)))
+    index = stored(prefixes(docs, size, percent, counts, rare or 0)
+                   .join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi"), "ngram-index")
 
     chosen = F.xxhash64("doc", F.pmod("ngram", F.lit(LEADERS)))
     leaders = (index.groupBy("ngram").agg(F.min_by(F.struct(*ENTRY), chosen).alias("a"), F.count("*").alias("docs"))
@@ -231,7 +283,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     shared = stored(_named(index, "b").join(leaders, "ngram"), "ngram-shared")
     near = _pairs(_closest(shared.where("a_doc <> b_doc").where(_alike(percent))))
     near = stored(_spread_alike(near, sizes, percent), "near-pairs")
-    links = stored(verified(near, classes, size, percent), "near-links")
+    links = stored(verified(near, docs, size, percent), "near-links")
 
     groups = connected(links, rounds=2).select(F.col("node").alias("doc"), "component")
     grouped = (shared.select("ngram", *(F.col(f"b_{c}").alias(c) for c in ENTRY)).join(groups, "doc", "left")
@@ -242,8 +294,8 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     mixed = stored(grouped.join(largest, "ngram"), "ngram-mixed")
     far = _named(mixed.where("group <> largest").drop("largest"), "a").join(_named(mixed, "b"), "ngram")
     far = far.where("a_group <> b_group and (b_group = b_largest or a_doc < b_doc)")
-    far = _spread_alike(_pairs(far.where(_alike(percent))).join(near, ["a", "b"], "left_anti"), sizes, percent)
-    links = links.union(verified(stored(far, "far-pairs"), classes, size, percent))
+    far = _spread_alike(_sharing(far.where(_alike(percent)), percent).join(near, ["a", "b"], "left_anti"), sizes, percent)
+    links = links.union(verified(stored(far, "far-pairs"), docs, size, percent))
 
     same_set = sizes.join(firsts, ["a", "b"]).where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
     groups = connected(links.union(same_set)).withColumnRenamed("node", "doc")
