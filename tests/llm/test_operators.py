@@ -153,6 +153,14 @@ def test_search(spark, docs):
         assert [-x for x, _ in best] == pytest.approx([s for _, _, s in own], abs=1e-5)
 
 
+def test_search_orders_equal_scores_by_id(spark):
+    rows = [(4, "red fox"), (None, "red fox"), (2, "red fox"), (3, "blue"), (5, None)]
+    df = spark.createDataFrame(rows, "doc long, text string")
+    asked = spark.createDataFrame([(None, "fox"), (7, "blue"), (8, "green"), (9, None)], "query long, text string")
+    found = {(r["query"], r["rank"]): r["doc"] for r in search.search(df, asked, k=2).collect()}
+    assert found == {(None, 1): None, (None, 2): 2, (7, 1): 3}
+
+
 def test_pieces_equal_the_library(docs):
     _, df = docs
     model = piece_model()

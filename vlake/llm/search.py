@@ -15,7 +15,8 @@ The k best of each shard are merged into the k best overall. Queries are sent to
 shards in blocks of ``QUERY_BLOCK``.
 
 Defined results: equal scores are ordered by document id; texts without words match
-nothing; a query that shares no word with any document has no rows; a null id sorts first.
+nothing; a query that shares no word with any document has no rows; a null id sorts first;
+queries that repeat an id, or have none, are one query of all their words.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from vlake.session import stored
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents
 QUERY_BLOCK = 8192
+NO_ID = -(1 << 63)  # stands for null, below all other ids
 SHARD_WORDS = 1 << 22
 LETTERS = alphabet(NON_WORD, lower=True)
 
@@ -126,6 +128,8 @@ class Shard:
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query``, ``rank``, ``doc`` and ``score``: the ``k`` best of ``docs`` (``doc``, ``text``) for each of ``queries`` (``query``, ``text``)."""
     spark = docs.sparkSession
+    known = lambda c: F.coalesce(c, F.lit(NO_ID)).alias(c)
+    docs, queries = docs.select(known("doc"), "text"), queries.select(known("query"), "text")
 
     def length(batches):
         for part, data, offsets in chunks(batches, "text"):
@@ -147,7 +151,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     for more in found[1:]:
         every = every.union(more)
     best = Window.partitionBy("query").orderBy(F.round("score", 9).desc(), "doc")
-    return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query", "rank", "doc", "score")
+    return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        F.nullif("query", F.lit(NO_ID)).alias("query"), "rank", F.nullif("doc", F.lit(NO_ID)).alias("doc"), "score")
 
 
 def _answers(shared, mean, k):
