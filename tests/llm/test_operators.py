@@ -153,6 +153,17 @@ def test_search(spark, docs):
         assert [-x for x, _ in best] == pytest.approx([s for _, _, s in own], abs=1e-5)
 
 
+def test_search_in_turns(spark, docs, monkeypatch):
+    df = docs[1].withColumnRenamed("doc_id", "doc")
+    asked = df.withColumnRenamed("doc", "query")
+    at_once = sorted(search.search(df, asked, k=3).collect())
+    monkeypatch.setattr(search, "FIRST", 10)
+    monkeypatch.setattr(search, "GROWTH", 2)
+    monkeypatch.setattr(search, "QUERY_WORDS", 400)
+    assert len(search._turns(60)) == 4
+    assert sorted(search.search(df, asked, k=3).collect()) == at_once
+
+
 def test_search_orders_equal_scores_by_id(spark):
     rows = [(4, "red fox"), (None, "red fox"), (2, "red fox"), (3, "blue"), (5, None)]
     df = spark.createDataFrame(rows, "doc long, text string")
@@ -161,6 +172,31 @@ def test_search_orders_equal_scores_by_id(spark):
     assert found == {(None, 1): None, (None, 2): 2, (7, 1): 3}
 
 
+def test_shard_answers_many_queries_at_once():
+    rng = np.random.default_rng(3)
+    tf = rng.integers(1, 5, (700, 300)) * (rng.random((700, 300)) < np.linspace(0.9, 0.001, 300))  # frequent and rare words
+    tf[50:90] = tf[50]
+    ids, keys, lengths = np.arange(700)[::-1].copy(), np.arange(300).astype(np.uint64) * np.uint64(7), tf.sum(axis=1)
+    asked, words = np.nonzero(tf[:520:2])
+    weight = rng.random(300)[words]
+    queries = search.Queries(np.arange(260), np.bincount(asked, minlength=260), keys[words], weight)
+    row, term = np.nonzero(tf)
+    shard = search.Shard(queries, ids, row, keys[term], tf[row, term], lengths, lengths.mean())
+    assert 0 < len(shard.matrix) < 300
+    value = tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * lengths[:, None] / lengths.mean()))
+    plain_weight = np.zeros((260, 300))
+    plain_weight[asked, words] = weight
+    scores = plain_weight @ value.T
+    found = {name: (rows, own) for name, rows, own in shard.search(10)}
+    assert len(found) == 260
+    tenth = np.array([found[i][1][9] for i in range(260)])
+    again = {name: rows for name, rows, _ in shard.search(10, tenth)}
+    assert all(again[i].tolist() == found[i][0].tolist() for i in range(260)) and not list(shard.search(10, scores.max(axis=1) * 1.01))
+    for name, (rows, own) in found.items():
+        assert rows.tolist() == np.lexsort((ids, -np.round(scores[name], 9)))[:10].tolist()
+        assert own == pytest.approx(scores[name][rows])
+
+
 def test_pieces_equal_the_library(docs):
     _, df = docs
     model = piece_model()

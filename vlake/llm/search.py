@@ -2,17 +2,19 @@
 
 Document frequencies and the mean length are counted over all documents first, so
 scores from different shards compare. Every partition builds an inverted index of its
-rows and answers all queries from it:
+rows and answers all queries from it, many queries at a time:
 
-* The lists of a query are taken in order of the most they can add (rare words first).
-  As soon as the lists left cannot lift a new document over the k-th best score so
-  far, they are only consulted for documents already met (the WAND condition).
-* For those, the largest value of each remaining list within a block of documents
-  bounds what a document can still gain; blocks below the k-th score are skipped.
-* What is left is scored in full from its own words.
+* Words that many queries and many documents have make up most of the work. They form a
+  matrix of documents, and one product with the matrix of queries adds them all.
+* The lists of all other words are added to the documents they name.
+* These sums have single precision. Documents that may be among the k best within its
+  error, which is bounded, are scored again in double precision.
 
-The k best of each shard are merged into the k best overall. Queries are sent to the
-shards in blocks of ``QUERY_BLOCK``.
+The k best of each shard are merged into the k best overall. A few documents are searched
+first, then ``GROWTH`` times as many, until all have had their turn: a shard only reports
+documents that reach the k-th best score so far, so reports grow with the number of
+queries and hardly with that of shards. Queries are sent to the shards in blocks of about
+``QUERY_WORDS`` words.
 
 Defined results: equal scores are ordered by document id; texts without words match
 nothing; a query that shares no word with any document has no rows; a null id sorts first;
@@ -30,8 +32,13 @@ from vlake.llm.text_arrays import NON_WORD, alphabet, chunks, find_words
 from vlake.session import stored
 
 K1, B = 1.2, 0.75
-BLOCK = 64  # documents
-QUERY_BLOCK = 8192
+QUERY_WORDS = 1 << 22
+ASKED = 256  # queries answered at once
+DENSE = 0.002, 4096  # least share of query-document pairs that a word of the matrix is in, and most such words
+GROUP = 16  # documents
+FIRST, GROWTH = 8192, 8  # most documents searched before any score is known, and how many times more come next
+PLACES = 1 << 30  # hash values that deal out the turns
+STEP = 1 << 20  # list entries added at once
 NO_ID = -(1 << 63)  # stands for null, below all other ids
 SHARD_WORDS = 1 << 22
 LETTERS = alphabet(NON_WORD, lower=True)
@@ -69,60 +76,103 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query", "text").mapInArrow(split, "query long, term long, n long")
 
 
-class Shard:
-    """Inverted index of some documents."""
+class Queries:
+    """Words and weights of some queries: ``words`` are all their distinct hashes, ``term`` says which one each is."""
+
+    def __init__(self, names, sizes, keys, weights):
+        self.names, self.at, self.weight = names, np.r_[0, np.cumsum(sizes)], weights
+        self.words, term = np.unique(keys, return_inverse=True)
+        self.term = term.astype(np.int32)
 
-    def __init__(self, ids, row, key, tf, lengths, mean):
-        self.ids, self.n = ids, len(ids)
-        value = (tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[row] / mean))).astype(np.float64)
-        self.terms, term = np.unique(key, return_inverse=True)
+
+class Shard:
+    """Inverted index of some documents, of the words that ``queries`` have."""
+
+    def __init__(self, queries, ids, row, key, tf, lengths, mean):
+        self.queries, self.ids, self.n = queries, ids, len(ids)
+        term = np.minimum(np.searchsorted(queries.words, key), max(0, len(queries.words) - 1))
+        own = queries.words[term] == key
+        row, term, tf = row[own], term[own], tf[own]
+        value = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[row] / mean))
         self.row_term, self.row_value = term, value  # by document
         self.row_at = np.searchsorted(row, np.arange(self.n + 1))
-        order = np.argsort(term, kind="stable")
-        self.doc, self.value = row[order], value[order]  # by word
-        self.at = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
-        begins = np.flatnonzero(np.r_[True, (np.diff(term[order]) != 0) | (np.diff(self.doc // BLOCK) != 0)]) if len(order) else order
-        self.block, self.block_top = self.doc[begins] // BLOCK, np.maximum.reduceat(self.value, begins) if len(begins) else self.value
-        self.block_at = np.searchsorted(term[order][begins], np.arange(len(self.terms) + 1))
-        self.top = np.maximum.reduceat(self.value, self.at[:-1]) if len(self.terms) else self.value
-        self.weight = np.zeros(len(self.terms))
-
-    def search(self, keys, weights, k):
-        """The k best documents: rows and scores."""
-        at = np.searchsorted(self.terms, keys)
-        at[at == len(self.terms)] = 0
-        found = self.terms[at] == keys if len(self.terms) else np.zeros(len(keys), bool)
-        term, weight = at[found], weights[found]
-        if not len(term):
-            return np.zeros(0, int), np.zeros(0)
-        order = np.argsort(-weight * self.top[term])
-        term, weight = term[order], weight[order]
-        rest = np.r_[np.cumsum((weight * self.top[term])[::-1])[::-1], 0]  # most that the lists from here on add
-        score, least, i, step = np.zeros(self.n), 0.0, 0, 8
-        while i < len(term) and rest[i] >= least:
-            for t, w in zip(term[i:i + step], weight[i:i + step]):
-                own = slice(self.at[t], self.at[t + 1])
-                score[self.doc[own]] += w * self.value[own]
-            i = min(i + step, len(term))
-            if self.n > k:
-                least = np.partition(score, self.n - k)[self.n - k]
-        docs = np.flatnonzero((score > 0) & (score + rest[i] >= least))
-        if i < len(term) and len(docs) > k:
-            bound = np.zeros(self.n // BLOCK + 1)
-            for t, w in zip(term[i:], weight[i:]):
-                own = slice(self.block_at[t], self.block_at[t + 1])
-                bound[self.block[own]] += w * self.block_top[own]
-            docs = docs[score[docs] + bound[docs // BLOCK] >= least * (1 - 1e-12)]
-        if i < len(term):
-            self.weight[term] = weight
-            sizes = self.row_at[docs + 1] - self.row_at[docs]
-            spot = np.repeat(self.row_at[docs] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
-            exact = np.bincount(np.repeat(np.arange(len(docs)), sizes), self.weight[self.row_term[spot]] * self.row_value[spot], len(docs))
-            self.weight[term] = 0
-        else:
-            exact = score[docs]
-        best = np.lexsort((self.ids[docs], -np.round(exact, 9)))[:k]
-        return docs[best], exact[best]
+        docs = np.bincount(term, minlength=len(queries.words))
+        share = docs / self.n * np.bincount(queries.term, minlength=len(docs)) / len(queries.names)
+        dense = np.flatnonzero(share >= DENSE[0])
+        dense = dense[np.argsort(-share[dense], kind="stable")[:DENSE[1]]]
+        self.column = np.full(len(docs), -1, np.int32)
+        self.column[dense] = np.arange(len(dense))
+        column = self.column[term]
+        self.matrix = np.zeros((len(dense), self.n), np.float32)
+        self.matrix[column[column >= 0], row[column >= 0]] = value[column >= 0]
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.doc, self.value = row[rare], value[rare].astype(np.float32)  # by word
+        self.size = np.where(self.column < 0, docs, 0)
+        self.at = np.cumsum(self.size) - self.size
+        self.weight = np.zeros(len(docs))
+
+    def _sums(self, first, last):
+        """Scores of all documents for the queries from ``first`` to ``last``, in single precision."""
+        q = self.queries
+        own = slice(q.at[first], q.at[last])
+        term, weight = q.term[own], q.weight[own].astype(np.float32)
+        query = np.repeat(np.arange(last - first), np.diff(q.at[first:last + 1]))
+        column = self.column[term]
+        asked = np.zeros((last - first, len(self.matrix)), np.float32)
+        asked[query[column >= 0], column[column >= 0]] = weight[column >= 0]
+        score = asked @ self.matrix
+        listed = np.flatnonzero(self.size[term])
+        term, weight, query = term[listed], weight[listed], query[listed]
+        total, flat = np.r_[0, np.cumsum(self.size[term])], score.reshape(-1)
+        a = 0
+        while a < len(term):
+            b = max(a + 1, int(np.searchsorted(total, total[a] + STEP, side="right")) - 1)
+            sizes = self.size[term[a:b]]
+            spot = np.repeat(self.at[term[a:b]] - total[a:b] + total[a], sizes) + np.arange(total[b] - total[a])
+            np.add.at(flat, np.repeat(query[a:b] * self.n, sizes) + self.doc[spot], np.repeat(weight[a:b], sizes) * self.value[spot])
+            a = b
+        return score
+
+    def search(self, k, known=None):
+        """For each query that finds any document: its name, the rows of the k best and their scores.
+
+        Scores below ``known``, one number for each query, are of no interest.
+        """
+        q = self.queries
+        known = np.zeros(len(q.names)) if known is None else known
+        for first in range(0, len(q.names), ASKED):
+            last = min(first + ASKED, len(q.names))
+            score, least = self._sums(first, last), known[first:last]
+            groups = max(self.n // GROUP, min(self.n, k))
+            if groups >= k and not least.all():  # the k-th best of their best documents is no better than the k-th best document
+                tops = score[:, :self.n // groups * groups].reshape(last - first, -1, groups).max(axis=1)
+                least = np.maximum(least, np.partition(tops, groups - k, axis=1)[:, groups - k])
+            error = (np.diff(q.at[first:last + 1]) + 8) * 2.0 ** -23  # of two sums of positive numbers, relative
+            bound = np.maximum(least * (1 - error), np.finfo(np.float32).tiny).astype(np.float32)
+            query, doc = np.divmod(np.flatnonzero(score >= bound[:, None]), self.n)
+            edges = np.searchsorted(query, np.arange(last - first + 1))
+            for i in np.flatnonzero(np.diff(edges)):
+                docs, own = doc[edges[i]:edges[i + 1]], slice(q.at[first + i], q.at[first + i + 1])
+                exact = self._exact(docs, q.term[own], q.weight[own])
+                best = np.lexsort((self.ids[docs], -np.round(exact, 9)))[:k]
+                yield q.names[first + i], docs[best], exact[best]
+
+    def _exact(self, docs, term, weight):
+        self.weight[term] = weight
+        sizes = self.row_at[docs + 1] - self.row_at[docs]
+        spot = np.repeat(self.row_at[docs] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
+        exact = np.bincount(np.repeat(np.arange(len(docs)), sizes), self.weight[self.row_term[spot]] * self.row_value[spot], len(docs))
+        self.weight[term] = 0
+        return exact
+
+
+def _turns(rows: int) -> list[int]:
+    """Where the turns of ``rows`` documents end, out of ``PLACES``."""
+    ends = [PLACES]
+    while ends[0] * rows > FIRST * PLACES:
+        ends.insert(0, ends[0] // GROWTH)
+    return ends
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -140,38 +190,53 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     idf = F.log(1 + (rows - F.col("df") + 0.5) / (F.col("df") + 0.5))
     terms = stored(_query_terms(queries).join(_frequencies(docs), "term").groupBy("query").agg(
         F.collect_list("term").alias("terms"), F.collect_list(F.col("n") * idf).alias("weights")), "query-terms")
-    blocks = max(1, -(-terms.count() // QUERY_BLOCK))
-    found = []
+    blocks = max(1, -(-(terms.agg(F.sum(F.size("terms"))).first()[0] or 0) // QUERY_WORDS))
+    best, place = Window.partitionBy("query").orderBy(F.round("score", 9).desc(), "doc"), F.pmod(F.xxhash64("doc", "text"), F.lit(PLACES))
+    answers, turns = [], _turns(rows)
     for block in range(blocks):
-        own = terms.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast((own["query"].to_numpy(), [
-            (np.array(t, np.int64).view(np.uint64), np.array(w)) for t, w in zip(own["terms"].to_pylist(), own["weights"].to_pylist())]))
-        found.append(docs.select("doc", "text").mapInArrow(_answers(shared, mean, k), "query long, doc long, score double"))
-    every = found[0]
-    for more in found[1:]:
+        own = terms.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        lists, weights = (pa.concat_arrays(own[c].chunks) if own.num_rows else pa.array([], pa.list_(t))
+                          for c, t in (("terms", pa.int64()), ("weights", pa.float64())))
+        shared = spark.sparkContext.broadcast(Queries(own["query"].to_numpy(), lists.value_lengths().to_numpy(),
+                                                      lists.flatten().to_numpy().view(np.uint64), weights.flatten().to_numpy()))
+        names, known, found = own["query"].to_numpy(), np.zeros(own.num_rows), None
+        for begin, end in zip([0, *turns], turns):
+            part = docs.where((place >= begin) & (place < end)) if len(turns) > 1 else docs
+            if begin == 0 and end < PLACES:
+                part = part.repartition(1)  # at most about FIRST documents
+            more = part.mapInArrow(_answers(shared, known, mean, k), "query long, doc long, score double")
+            found = (more if found is None else found.drop("rank").union(more)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            if end < PLACES:
+                found = stored(found, "best-matches")
+                last = found.where(F.col("rank") == k).select("query", "score").toArrow()
+                order = np.argsort(names)
+                known = np.zeros(len(names))
+                known[order[np.searchsorted(names, last["query"].to_numpy(), sorter=order)]] = last["score"].to_numpy()
+        answers.append(found)
+    every = answers[0]
+    for more in answers[1:]:
         every = every.union(more)
-    best = Window.partitionBy("query").orderBy(F.round("score", 9).desc(), "doc")
-    return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        F.nullif("query", F.lit(NO_ID)).alias("query"), "rank", F.nullif("doc", F.lit(NO_ID)).alias("doc"), "score")
+    return every.select(F.nullif("query", F.lit(NO_ID)).alias("query"), "rank", F.nullif("doc", F.lit(NO_ID)).alias("doc"), "score")
 
 
-def _answers(shared, mean, k):
+def _answers(shared, known, mean, k):
     def run(batches):
         parts, words, first = [], 0, 0
 
         def answer():
             ids, lengths = np.concatenate([p[0] for p in parts]), np.concatenate([p[4] for p in parts])
-            shard = Shard(ids, *(np.concatenate([p[i] for p in parts]) for i in (1, 2, 3)), lengths, mean)
-            names, asked = shared.value
+            shard = Shard(shared.value, ids, *(np.concatenate([p[i] for p in parts]) for i in (1, 2, 3)), lengths, mean)
+            parts.clear()
             query, doc, score = [], [], []
-            for name, (keys, weights) in zip(names, asked):
-                rows, own = shard.search(keys, weights, k)
+            for name, rows, own in shard.search(k, known):
                 query.append(np.full(len(rows), name))
                 doc.append(ids[rows])
                 score.append(own)
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [np.zeros(0)]), t) for x, t in (
                 (query, pa.int64()), (doc, pa.int64()), (score, pa.float64()))], ["query", "doc", "score"])
 
+        if not len(shared.value.names):
+            return
         for part, data, offsets in chunks(batches, "text"):
             row, key, n, lengths = _terms(data, offsets)
             parts.append((part.column("doc").to_numpy(zero_copy_only=False), row + first, key, n, lengths))
