@@ -12,7 +12,7 @@ import corpus_pipeline
 from tests.llm import plain
 from vlake.llm import (components, credentials, decontaminate, jaccard, languages, licenses, passages, pieces,
                        search, toxicity, web_archives)
-from vlake.llm.queries import piece_model
+from vlake.llm.queries import piece_model, with_labels
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi Omikron pi rho sigma tau été über".split()
 
@@ -268,6 +268,21 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.score(odd, model).where("score between 0 and 1").count() == 3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words: each toxic one is in three of 24000 texts, the fewest that count.
+    rare = spark.range(24_000).select(F.expr("int(id < 600)").alias("toxic"), F.expr(
+        "concat_ws(' ', 'c' || id % 7, hex(crc32(if(id < 600, 'bad' || id % 200, 'fine' || id))), 'c' || id % 11)").alias("text"))
+    model = toxicity.train(rare.repartition(4))
+    found = toxicity.score(rare, model).groupBy("toxic").agg(F.avg(F.expr("int(score >= 0.5)"))).collect()
+    assert dict(map(tuple, found))[1] > 0.95 and dict(map(tuple, found))[0] < 0.05
+
+
+def test_labels_come_in_blocks(spark):
+    docs = spark.createDataFrame([(i % 9 or None, f"text {i}") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, 0), (5, 1), (None, 1), (70, 1)], "doc_id long, toxic int")
+    assert sorted(with_labels(docs, labels, 2).collect()) == sorted(docs.join(labels, "doc_id").collect())
+
+
 def test_documents_without_any_language_are_kept(spark):
     df = spark.createDataFrame([(1, "été", None), (2, "12 !", None), (3, None, None), (4, "words", None)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, df, "").collect()} == {1, 4}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,18 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
     return languages.identify(docs.select("doc_id", "text", "held_out"), model).drop("text")
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, block_rows: int = 1 << 21) -> DataFrame:
+    """``docs`` joined with their ``labels`` by ``doc_id``. Texts stay where they are: labels are sent to them, about ``block_rows`` at a time."""
+    blocks = max(1, -(-labels.count() // block_rows))
+    own = lambda i: labels.where(F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == i))
+    return reduce(DataFrame.union, (docs.join(F.broadcast(own(i)), "doc_id") for i in range(blocks)))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is; a fifth of them is held out from training."""
     docs = read_table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 5) == 0)
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.train(with_labels(docs.where("not held_out"), labels))
     return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
