@@ -14,7 +14,8 @@ only one of each class takes part in the join:
 3. Where classes of an n-gram are still in different groups, those outside its largest
    group are paired with all others that share ``SHARED`` n-grams with them, and verified
    too. A group of near copies is therefore linked through a few members and never written out as pairs, and no link
-   between different groups is missed.
+   between different groups is missed. Near copies have most n-grams in common, but a pair only comes up for those that
+   can be the first ``SHARED`` of them.
 
 Defined results: null and empty texts have empty sets and link with nothing; a null
 id counts as the smallest; rows that repeat an id are one document of several texts.
@@ -152,42 +153,47 @@ def _parity(keys, row, rows):
 
 
 def _rare_ngrams(batches, size, percent, counts):
-    """Per chunk: its rows, all n-grams, where each row's begin, and the rare ones with their row and place."""
+    """Per chunk: its rows, all n-grams, where each row's begin, and the rare ones with their row, place and ``rest``.
+
+    ``rest`` has a bit for each of 64 hash ranges that holds an odd number of the row's n-grams behind this place.
+    """
     for part, keys, edges in _sets(batches, size):
         n = np.diff(edges)
         row = np.repeat(np.arange(len(n)), n)
         ranked = np.lexsort((keys, counts[_cell(keys, len(counts))], row))
         pos = np.arange(len(keys)) - edges[:-1][row]
         take = pos < (n - -(-n * percent // 100) + SHARED)[row]
-        yield part, keys, edges, keys[ranked][take], row[take], pos[take]
+        odd = np.zeros(len(keys) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.uint64(1) << (keys[ranked] & np.uint64(63)), out=odd[1:])
+        yield part, keys, edges, keys[ranked][take], row[take], pos[take], (odd[edges[1:]][row] ^ odd[1:])[take]
 
 
 def prefixes(docs: DataFrame, size: int, percent: int, counts, keys: int) -> DataFrame:
-    """The rare n-grams of each document that others may have: ``ngram``, ``doc``, ``n``, place ``pos`` in the order and parity bits.
+    """The rare n-grams of each document that others may have: ``ngram``, ``doc``, ``n``, place ``pos`` in the order, parity bits and ``rest``.
 
     ``keys`` is about how many rare n-grams there are.
     """
     def rare(batches):
-        for _, _, _, found, _, _ in _rare_ngrams(batches, size, percent, counts.value):
+        for _, _, _, found, *_ in _rare_ngrams(batches, size, percent, counts.value):
             yield found
 
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs.select("text"), rare, _cells(2 * keys, SKETCH_CELLS)))
 
     def run(batches):
-        for part, keys, edges, found, row, pos in _rare_ngrams(batches, size, percent, counts.value):
+        for part, keys, edges, found, row, pos, rest in _rare_ngrams(batches, size, percent, counts.value):
             n = np.diff(edges)
             odd = _parity(keys, np.repeat(np.arange(len(n)), n), len(n))
             maybe = repeated.value.may_repeat(found)
-            found, row, pos = found[maybe], row[maybe], pos[maybe]
+            found, row, pos, rest = found[maybe], row[maybe], pos[maybe], rest[maybe]
             doc = part.column("doc").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), pa.array(doc[row]), pa.array(n[row], pa.int32()),
-                 pa.array(pos, pa.int32()), pa.array(odd[row, 0]), pa.array(odd[row, 1])], ["ngram", *ENTRY])
+                 pa.array(pos, pa.int32()), pa.array(odd[row, 0]), pa.array(odd[row, 1]), pa.array(rest.view(np.int64))], ["ngram", *ENTRY])
 
-    return docs.select("doc", "text").mapInArrow(run, "ngram long, doc long, n int, pos int, odd1 long, odd2 long")
+    return docs.select("doc", "text").mapInArrow(run, "ngram long, doc long, n int, pos int, odd1 long, odd2 long, rest long")
 
 
-ENTRY = ["doc", "n", "pos", "odd1", "odd2"]  # what the index tells of a class
+ENTRY = ["doc", "n", "pos", "odd1", "odd2", "rest"]  # what the index tells of a class
 
 
 def _named(index: DataFrame, name: str) -> DataFrame:
@@ -205,6 +211,17 @@ def _alike(percent: int) -> Column:
             & ((100 + percent) * differ <= (100 - percent) * (c("a_n") + c("b_n"))))
 
 
+def _among_first(percent: int) -> Column:
+    """Whether the n-gram that ``a`` and ``b`` share can be one of the first ``SHARED`` of a pair that links.
+
+    Fewer than ``SHARED`` n-grams before it are then shared. All others before it, and at least one
+    for each hash range in which the rests differ, are in only one of the sets.
+    """
+    c = F.col
+    alone = c("a_pos") + c("b_pos") - 2 * (SHARED - 1) + F.bit_count(c("a_rest").bitwiseXOR(c("b_rest")))
+    return (100 + percent) * alone <= (100 - percent) * (c("a_n") + c("b_n"))
+
+
 def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("a_doc", "b_doc").alias("a"), F.greatest("a_doc", "b_doc").alias("b")).distinct()
 
@@ -294,7 +311,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     mixed = stored(grouped.join(largest, "ngram"), "ngram-mixed")
     far = _named(mixed.where("group <> largest").drop("largest"), "a").join(_named(mixed, "b"), "ngram")
     far = far.where("a_group <> b_group and (b_group = b_largest or a_doc < b_doc)")
-    far = _spread_alike(_sharing(far.where(_alike(percent)), percent).join(near, ["a", "b"], "left_anti"), sizes, percent)
+    far = _spread_alike(_sharing(far.where(_alike(percent) & _among_first(percent)), percent).join(near, ["a", "b"], "left_anti"), sizes, percent)
     links = links.union(verified(stored(far, "far-pairs"), docs, size, percent))
 
     same_set = sizes.join(firsts, ["a", "b"]).where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
