@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -135,6 +136,35 @@ def test_components(spark):
     assert found == {i: 0 for i in range(1, 31)} | {50: 40, 60: 40}
 
 
+def test_jaccard_near_copies_come_up_for_few_ngrams(spark):
+    rng = random.Random(7)
+    base, texts = [f"w{i}" for i in range(300)], []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(300), 2 + i % 6):
+            words[at] = f"v{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 3]) for i in range(298)} for w in map(str.split, texts)]
+    linked = {(a, b) for a in range(60) for b in range(a + 1, 60) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    index = jaccard.prefixes(df, 3, 90, spark.sparkContext.broadcast(jaccard.ngram_counts(df, 3, 1 << 16)), 2000)
+    both = jaccard._named(index, "a").join(jaccard._named(index, "b"), "ngram").where("a_doc < b_doc").where(jaccard._alike(90))
+    few = both.where(jaccard._among_first(90))
+    assert linked <= {tuple(r) for r in jaccard._sharing(few, 90).collect()}
+    assert 0 < len(linked) < 60 * 59 // 2 and few.count() < both.count() / 3
+
+
+def test_search_shards_are_bounded():
+    words = pa.table({"doc": pa.array(range(20000)), "text": ["one two"] * 20000}).to_batches(max_chunksize=1000)
+    counted = search.find_words(np.frombuffer(b"one two", np.uint8), np.array([0, 7]), search.LETTERS).key
+
+    class Shared:
+        value = search.Queries(np.array([5]), np.array([2]), np.sort(counted), np.ones(2))
+
+    found = list(search._answers(Shared, np.zeros(1), 2.0, 3)(iter(words)))
+    assert len(found) == 4 and [b.column("doc").to_pylist() for b in found][:2] == [[0, 1, 2], [5000, 5001, 5002]]
+
+
 def test_search(spark, docs):
     rows, df = docs
     df = df.withColumnRenamed("doc_id", "doc")

@@ -35,12 +35,13 @@ K1, B = 1.2, 0.75
 QUERY_WORDS = 1 << 22
 ASKED = 256  # queries answered at once
 DENSE = 0.002, 4096  # least share of query-document pairs that a word of the matrix is in, and most such words
+CELLS = 1 << 24  # most cells of the matrix: 64 MB
 GROUP = 16  # documents
 FIRST, GROWTH = 8192, 8  # most documents searched before any score is known, and how many times more come next
 PLACES = 1 << 30  # hash values that deal out the turns
-STEP = 1 << 20  # list entries added at once
+STEP = 1 << 18  # list entries added at once
 NO_ID = -(1 << 63)  # stands for null, below all other ids
-SHARD_WORDS = 1 << 22
+SHARD_WORDS, SHARD_DOCS = 1 << 22, 1 << 12  # a shard ends when it has as many
 LETTERS = alphabet(NON_WORD, lower=True)
 
 
@@ -99,7 +100,7 @@ class Shard:
         docs = np.bincount(term, minlength=len(queries.words))
         share = docs / self.n * np.bincount(queries.term, minlength=len(docs)) / len(queries.names)
         dense = np.flatnonzero(share >= DENSE[0])
-        dense = dense[np.argsort(-share[dense], kind="stable")[:DENSE[1]]]
+        dense = dense[np.argsort(-share[dense], kind="stable")[:min(DENSE[1], CELLS // self.n)]]
         self.column = np.full(len(docs), -1, np.int32)
         self.column[dense] = np.arange(len(dense))
         column = self.column[term]
@@ -241,7 +242,7 @@ def _answers(shared, known, mean, k):
             row, key, n, lengths = _terms(data, offsets)
             parts.append((part.column("doc").to_numpy(zero_copy_only=False), row + first, key, n, lengths))
             words, first = words + len(key), first + part.num_rows
-            if words >= SHARD_WORDS:
+            if words >= SHARD_WORDS or first >= SHARD_DOCS:
                 yield answer()
                 parts, words, first = [], 0, 0
         if parts:
