@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,21 @@ def test_jaccard_short_texts_keep_word_order(spark):
         assert found == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4, 5: 5}
 
 
+def test_texts_are_handled_in_little_memory():
+    """A Python process keeps what its largest step took, so the steps on a long batch stay small."""
+    text = " ".join(f"word{i * 7919 % 5003}" for i in range(400))  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(1000)), "text": [f"{i} {text}" for i in range(1000)]})
+    for step in (lambda: jaccard._sets([batch], 5), lambda: languages._ngrams([batch])):
+        for _ in step():  # tables that are kept for later
+            pass
+        tracemalloc.start()
+        try:
+            assert sum(found[0].num_rows for found in step()) == 1000
+            assert tracemalloc.get_traced_memory()[1] < 30e6
+        finally:
+            tracemalloc.stop()
+
+
 def test_jaccard_links_beside_a_large_group(spark):
     """Near copies of one text, some of which link only with each other, and sets of very few n-grams."""
     rng = random.Random(5)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from vlake.llm.components import connected
 from vlake.llm.sketch import repeated_keys
-from vlake.llm.text_arrays import WHITESPACE, alphabet, chunks, find_words, mix, powers, windows
+from vlake.llm.text_arrays import SMALL_CHUNK, WHITESPACE, alphabet, chunks, find_words, mix, powers, windows
 from vlake.session import stored
 
 LETTERS = alphabet(WHITESPACE, lower=True)
@@ -40,7 +40,7 @@ LEADERS = 8  # classes that each class is compared with first, and ways to choos
 SHARED = 2  # rare n-grams that sets must have in common to be compared
 COUNT_CELLS = 1 << 16, 1 << 23  # least and most cells of the table of frequencies: 16 MB
 SKETCH_CELLS = 1 << 20, 1 << 28  # least and most cells in each row of the sketch: 32 MB
-COUNT_KEYS = 1 << 21  # n-grams counted at once
+COUNT_KEYS = 1 << 18  # n-grams counted at once
 
 
 def _cells(keys: int, bounds: tuple[int, int]) -> int:
@@ -50,7 +50,7 @@ def _cells(keys: int, bounds: tuple[int, int]) -> int:
 
 def _sets(batches, size):
     """Per chunk: the rows, the sorted distinct n-gram hashes of all rows, and where each row's begin."""
-    for part, data, offsets in chunks(batches, "text"):
+    for part, data, offsets in chunks(batches, "text", SMALL_CHUNK):
         words = find_words(data, offsets, LETTERS)
         first, keys = windows(words, size)
         row = words.row[first]
@@ -116,8 +116,9 @@ def ngram_counts(docs: DataFrame, size: int, cells: int) -> np.ndarray:
             add()
         rows = counts.reshape(-1, width)
         full = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([r.tobytes() for r in rows[full]], pa.binary())],
-                                         ["part", "counts"])
+        for some in np.array_split(full, len(full) // 256 + 1):  # about 1 MB at once
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([rows[i].tobytes() for i in some], pa.binary())],
+                                             ["part", "counts"])
 
     def merge(batches):
         now, total = None, None
@@ -260,25 +261,15 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     """The pairs ``a``, ``b`` whose sets link. Each document's set is built once and sent to its pairs."""
     def build(batches):
         for part, keys, edges in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(
-                [keys[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["doc", "grams"])
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.r_[x, y]
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            grams = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc"), grams], ["doc", "grams"])
 
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "paired-documents")  # of known size, so a short list is broadcast
-    sets = stored(docs.select("doc", "text").join(needed, "doc", "left_semi").mapInArrow(build, "doc long, grams binary"), "ngram-sets")
+    sets = stored(docs.select("doc", "text").join(needed, "doc", "left_semi").mapInArrow(build, "doc long, grams array<long>"), "ngram-sets")
     both = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("right")), "b")
             .join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("left")), "a"))
-    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    shared = F.size(F.array_intersect("left", "right"))
+    return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
 def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -312,7 +303,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     far = _named(mixed.where("group <> largest").drop("largest"), "a").join(_named(mixed, "b"), "ngram")
     far = far.where("a_group <> b_group and (b_group = b_largest or a_doc < b_doc)")
     far = _spread_alike(_sharing(far.where(_alike(percent) & _among_first(percent)), percent).join(near, ["a", "b"], "left_anti"), sizes, percent)
-    links = links.union(verified(stored(far, "far-pairs"), docs, size, percent))
+    links = links.union(stored(verified(stored(far, "far-pairs"), docs, size, percent), "far-links"))
 
     same_set = sizes.join(firsts, ["a", "b"]).where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
     groups = connected(links.union(same_set)).withColumnRenamed("node", "doc")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vlake.llm.text_arrays import chunks, mix
+from vlake.llm.text_arrays import SMALL_CHUNK, chunks, mix
 
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
@@ -35,7 +35,7 @@ class LanguageModel:
 
 def _ngrams(batches):
     """Per chunk: the rows, the hash bucket of each n-gram and the row it is from."""
-    for part, data, offsets in chunks(batches, "text", 1 << 19):
+    for part, data, offsets in chunks(batches, "text", SMALL_CHUNK):
         raw = data.tobytes()
         texts = [NO_LETTER.sub(" ", raw[a:b].decode()).strip().lower() for a, b in zip(offsets, offsets[1:])]
         texts = [t if any(map(str.isalpha, t)) else "" for t in texts]  # signs such as one half are word characters, but no letters

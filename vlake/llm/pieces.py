@@ -49,7 +49,7 @@ class Pieces(PieceEncoder):
         self.raw_size = np.array([len(r) for r in self.raw])
         self.raw_first = np.cumsum(self.raw_size) - self.raw_size
         self.raw_bytes = np.frombuffer(b"".join(self.raw), np.uint8)
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)  # about 70 MB
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging step by step: the best-scored neighbours first, the leftmost of equals."""

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20  # text handled at once; longer single texts are handled alone
+SMALL_CHUNK = 1 << 18  # for steps that make many arrays of a text: a Python process keeps the memory of the largest
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 NON_WORD = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -39,7 +40,7 @@ def _power_table(size: int, inverse: bool) -> np.ndarray:
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers of the hash base (or of its inverse) modulo 2**64."""
-    return _power_table(1 << max(20, int(n).bit_length()), inverse)[:n]
+    return _power_table(1 << max(18, int(n).bit_length()), inverse)[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
