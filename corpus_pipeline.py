@@ -3,7 +3,8 @@
 Every stage reads what the one before kept, as a table in the shared folder, so a lost
 executor never costs more than the stage at work. All stages but the last return the
 columns of ``documents``. Further columns are carried along under any name, also one
-that an operator gives to its own results.
+that an operator gives to its own results. Stages that use Python limit the size of the
+session's Arrow batches, so that long texts do not fill an executor.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vlake.llm import credentials, decontaminate, jaccard, languages, pieces
 from vlake.llm.queries import piece_model
-from vlake.session import stored
+from vlake.session import limit_batches, stored
 from vlake.sources.tables import read_table
 
 
@@ -33,6 +34,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Where no document has a language to learn from, only those without letters are dropped.
     """
+    limit_batches(spark)
     model = languages.train(docs.select("text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -45,6 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a number of their own, so ids may be null or repeated; a null id counts as the smallest.
     """
+    limit_batches(spark)
     rows = stored(_apart(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     groups = jaccard.link_documents(rows.select(F.col("row").alias("doc"), "text"), size=5, percent=80)
     members = stored(groups.select(F.col("doc").alias("row"), "component")
@@ -70,6 +73,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ids of each text as ``pieces``, in place of a column of that name."""
+    limit_batches(spark)
     return pieces.encode_texts(docs, piece_model()).drop("exact")
 
 

@@ -109,6 +109,17 @@ def test_texts_are_handled_in_little_memory():
             tracemalloc.stop()
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.identify_languages, corpus_pipeline.drop_near_copies, corpus_pipeline.encode_pieces])
+def test_pipeline_hands_long_texts_over_in_small_batches(spark, stage):
+    own = spark.newSession()
+    long = own.range(300).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"),
+                                 F.repeat(F.concat("id", F.lit(" word ")), 10000).alias("text")).coalesce(1)
+    measure = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    stage(own, long.limit(2), "")
+    sizes = [r["size"] for r in long.mapInArrow(measure, "size long").collect()]
+    assert sum(sizes) > 20e6 and max(sizes) < 5e6
+
+
 def test_jaccard_links_beside_a_large_group(spark):
     """Near copies of one text, some of which link only with each other, and sets of very few n-grams."""
     rng = random.Random(5)

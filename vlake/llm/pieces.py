@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
 from vlake.llm.piece_store import PieceEncoder, gather
-from vlake.llm.text_arrays import chunks
+from vlake.llm.text_arrays import SMALL_CHUNK, chunks
 
 SPACE = "▁"
 MARK = SPACE.encode()
@@ -125,7 +125,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
 
     def run(batches):
         own = pieces_of(shared.value)
-        for part, data, offsets in chunks(batches, text):
+        for part, data, offsets in chunks(batches, text, SMALL_CHUNK):
             ids, counts = own.encode(data, offsets)
             ends = np.append(0, np.cumsum(counts))
             decoded, at = own.decode(ids), np.append(0, np.cumsum(own.raw_size[ids]))[ends]
